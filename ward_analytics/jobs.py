@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ward_analytics.plans import reports, views
+from ward_analytics.plans import approx, checks, reports, summaries, views
 from ward_analytics.sources.hospital import Hospital
 
 
@@ -162,3 +162,139 @@ def monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_visit_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.single_visit_doctors(_h(spark, data_dir))
+
+
+# Integrity checks and quarantine.
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.bills_missing_required(_h(spark, data_dir))
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.bill_key_violations(_h(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.bills_of_unknown_patients(_h(spark, data_dir))
+
+
+def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.over_wide_values(_h(spark, data_dir))
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.integrity_report(_h(spark, data_dir))
+
+
+def invalid_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.invalid_money_values(_h(spark, data_dir))
+
+
+def unrecorded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.unrecorded_payments(_h(spark, data_dir))
+
+
+def receptionist_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.receptionist_workload(_h(spark, data_dir))
+
+
+
+# Summaries.
+
+def doctor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.doctor_activity_summary(_h(spark, data_dir))
+
+
+def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.patient_visit_summary(_h(spark, data_dir))
+
+
+def monthly_billing_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_billing_all_years(_h(spark, data_dir))
+
+
+def provider_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.provider_payment_summary(_h(spark, data_dir))
+
+
+def medicine_usage_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.medicine_usage_vs_stock(_h(spark, data_dir))
+
+
+def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.room_occupancy(_h(spark, data_dir))
+
+
+def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.daily_bed_census(_h(spark, data_dir))
+
+
+def return_visits_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.return_visits_by_reason(_h(spark, data_dir))
+
+
+def billing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.billing_rollup(_h(spark, data_dir))
+
+
+def doctor_caseload_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.doctor_caseload_rank(_h(spark, data_dir))
+
+
+def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.duplicate_person_candidates(_h(spark, data_dir))
+
+
+def treatment_stay_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.treatment_stay_lengths(_h(spark, data_dir))
+
+
+def visit_reasons_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.visit_reasons_per_year(_h(spark, data_dir))
+
+
+def patient_phone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.patient_phone_directory(_h(spark, data_dir))
+
+
+def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.dedupe_visits(_h(spark, data_dir))
+
+
+def visit_reason_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.visit_reason_counts_normalized(_h(spark, data_dir))
+
+
+def staff_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.staff_patients(_h(spark, data_dir))
+
+
+def specialization_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.specialization_caseload(_h(spark, data_dir))
+
+
+def patient_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.patient_billing_totals(_h(spark, data_dir))
+
+
+def reason_treatment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.reason_treatment_pairs(_h(spark, data_dir))
+
+
+
+# Approximate analyses and sampling.
+
+def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_patients_per_month(_h(spark, data_dir))
+
+
+def approx_bill_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_bill_amount_quantiles(_h(spark, data_dir))
+
+
+def approx_top_visit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_visit_reasons(_h(spark, data_dir))
+
+
+def sampled_bill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_bill_audit(_h(spark, data_dir))
