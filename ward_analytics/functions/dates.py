@@ -87,3 +87,20 @@ def year_text(ts: Column) -> Column:
 def year_range(year: int) -> tuple[Column, Column]:
     """Half-open ``[year-01-01, year+1-01-01)`` bounds; a range filter reaches the scan."""
     return ts_lit(f"{year:04d}-01-01 00:00:00"), ts_lit(f"{year + 1:04d}-01-01 00:00:00")
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def event_time(ts: Column) -> Column:
+    """A ``timestamp`` with the same epoch microseconds as a ``timestamp_ntz`` value.
+
+    Streaming watermarks and event-time windows need ``timestamp``; keeping the
+    microseconds (rather than casting through the session time zone) makes a
+    one-day window a wall-clock calendar day whatever the session zone is.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts_lit(_EPOCH_NTZ), ts))
+
+
+def from_event_time(ts: Column) -> Column:
+    """Inverse of :func:`event_time`: back to ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), ts_lit(_EPOCH_NTZ))

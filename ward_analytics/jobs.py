@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ward_analytics.plans import approx, checks, reports, summaries, views
+from ward_analytics.plans import approx, batch, checks, maintenance, reports, summaries, views
+from ward_analytics.session import new_run_dir
 from ward_analytics.sources.hospital import Hospital
 
 
@@ -298,3 +299,24 @@ def approx_top_visit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_bill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_bill_audit(_h(spark, data_dir))
+
+
+# Stored tables.  Each run writes below a fresh folder of the shared folder.
+
+def load_hospital_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.load_hospital_tables(
+        spark, data_dir, new_run_dir(spark, "load_hospital_tables"))
+
+
+def evolve_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.evolve_schemas(spark, _h(spark, data_dir), new_run_dir(spark, "evolve_schemas"))
+
+
+def pharmacy_stock_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.pharmacy_stock_merge(
+        spark, _h(spark, data_dir), new_run_dir(spark, "pharmacy_stock_merge"))
+
+
+def hospital_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.hospital_reports_batch(
+        spark, _h(spark, data_dir), new_run_dir(spark, "hospital_reports_batch"))
