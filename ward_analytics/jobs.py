@@ -12,7 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ward_analytics.plans import approx, batch, checks, maintenance, reports, summaries, views
+from ward_analytics.plans import (
+    approx,
+    batch,
+    checks,
+    maintenance,
+    models,
+    network,
+    reports,
+    summaries,
+    views,
+)
 from ward_analytics.session import new_run_dir
 from ward_analytics.sources.hospital import Hospital
 
@@ -320,3 +330,19 @@ def pharmacy_stock_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.hospital_reports_batch(
         spark, _h(spark, data_dir), new_run_dir(spark, "hospital_reports_batch"))
+
+
+# Graph and learned analyses.
+
+def care_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.care_network_components(_h(spark, data_dir))
+
+
+def stay_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = models.stay_duration_model(_h(spark, data_dir),
+                                        model_dir=new_run_dir(spark, "stay_duration_model"))
+    return fitted.predictions
+
+
+def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.patient_segments(_h(spark, data_dir))
