@@ -50,10 +50,9 @@ def load_hospital_tables(spark: SparkSession, source_dir: str, target_dir: str,
             continue
         df = table_scan(spark, table_path(source_dir, name), TABLES[name].schema)
         store.table_replace(df, TABLES[name], path)
-    stored = Hospital(spark, target_dir)
     report_path = f"{target_dir}/_integrity_report"
-    if replace or not store.is_committed(spark, report_path):
-        checks.integrity_report(stored).write.mode("overwrite").parquet(report_path)
+    if set(HOSPITAL_TABLES) <= set(tables) and (replace or not store.is_committed(spark, report_path)):
+        checks.integrity_report(Hospital(spark, target_dir)).write.mode("overwrite").parquet(report_path)
     store.write_marker(spark, done_marker)
     return reduce(DataFrame.unionByName,
                   [_count_rows(spark, n, f"{target_dir}/{n}") for n in tables])
