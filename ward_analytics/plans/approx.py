@@ -53,9 +53,9 @@ def _heavy_hitters(k: int):
         counters: dict = {}
         for batch in batches:
             for key, c in batch["item"].value_counts().items():
-                counters[key] = counters.get(key, 0) + int(c)
+                counters[str(key)] = counters.get(str(key), 0) + int(c)
             counters = _misra_gries(counters, k)
-        yield pd.DataFrame({"item": list(counters.keys()),
+        yield pd.DataFrame({"item": pd.Series(list(counters.keys()), dtype=object),
                             "count": pd.Series(list(counters.values()), dtype="int64")})
     return summarize
 
