@@ -25,7 +25,7 @@ def asc_nulls_last(*cols: str | Column) -> list[Column]:
 
 
 def sort_rows(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Sort ascending with nulls last (the source system's default order)."""
+    """Sort ascending with nulls last (nulls after every value)."""
     return df.orderBy(*asc_nulls_last(*cols))
 
 

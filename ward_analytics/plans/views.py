@@ -2,10 +2,9 @@
 potential patients and the most frequent visit reason.
 
 Every function takes a :class:`~ward_analytics.sources.hospital.Hospital` and
-returns a lazy DataFrame.  Views build on views exactly as the source defines
-them; Catalyst inlines the layers into one plan.  Where the source has a second
-version that answers differently, ``variant="b"`` (or a ``*_b`` function)
-gives it.
+returns a lazy DataFrame.  Views build on views; Catalyst inlines the layers
+into one plan.  Where an analysis has a second accepted definition that
+answers differently, ``variant="b"`` (or a ``*_b`` function) gives it.
 """
 
 from __future__ import annotations
@@ -126,9 +125,9 @@ def potential_patient_ages(h: Hospital, as_of: str | datetime = DEFAULT_AS_OF,
                            visits_over: int = 3, variant: str = "a") -> DataFrame:
     """Name and whole-year age of each potential patient, one row per phone.
 
-    The source joins the potential-patient view back to ``person``; person ids
-    are unique, so the names and birth date carried from the first join are the
-    same rows without a second join.
+    The result is defined as the potential-patient rows joined back to
+    ``person``; person ids are unique, so the names and birth date carried from
+    the first join are the same rows without a second join.
     """
     ids = (potential_patient_ids_b(h, visits_over) if variant == "b"
            else potential_patient_ids(h, visits_over).withColumnRenamed("p1_id", "pid"))
