@@ -144,3 +144,13 @@ def test_fold_name_composes_unicode(spark):
 def test_phone_digits(spark, phone, digits):
     # Made-up phone numbers for the test.
     assert _one(spark, phone_digits(F.col("p")), "p string", (phone,)) == digits
+
+
+def test_months_back_start_bounds_the_gap(spark):
+    from ward_analytics.functions.dates import months_back_start
+    bound = spark.range(1).select(months_back_start("2025-01-01 00:00:00", 6).alias("b")).first()["b"]
+    assert bound == datetime(2024, 7, 1)
+    # Just before the bound the truncated gap is already above 5.
+    gap = _one(spark, month_gap(ts_lit("2025-01-01 00:00:00"), F.col("t")), "t timestamp_ntz",
+               (datetime(2024, 6, 30, 23, 59, 59),))
+    assert int(gap) > 5

@@ -59,6 +59,19 @@ def month_gap(a: Column, b: Column) -> Column:
     return whole.cast("double") + frac
 
 
+def months_back_start(as_of: str | datetime, months: int) -> Column:
+    """Midnight on the first day of the calendar month ``months`` before the as-of month.
+
+    The fractional part of :func:`month_gap` lies strictly between -1 and 1, so
+    ``month_gap(as_of, t) < months + 1`` implies ``t`` is on or after this
+    time: a literal lower bound that the Parquet reader can use to skip row
+    groups before the exact gap is evaluated.
+    """
+    a = _as_datetime(as_of)
+    index = a.year * 12 + (a.month - 1) - months
+    return ts_lit(datetime(index // 12, index % 12 + 1, 1))
+
+
 def truncate_number(x: Column) -> Column:
     """Drop the fraction toward zero, as a long."""
     return x.cast("long")

@@ -50,27 +50,53 @@ def most_frequent(df: DataFrame, key: str | Column, counted: str | None = None,
     return grouped.orderBy(F.col(score_name).desc(), F.col(key_name).asc_nulls_last()).limit(n)
 
 
+def one_row(df: DataFrame):
+    """The single row of a one-row result (a global aggregate or a top-1 pick), or None.
+
+    Runs one small job.  Used where a plan needs one value in several places:
+    Spark re-executes a scalar subquery for every place it is used (the
+    filter and each pushed-down copy), whereas a value computed once becomes a
+    literal that the Parquet reader can also use to skip row groups.
+    """
+    rows = df.limit(1).collect()
+    return rows[0] if rows else None
+
+
+def one_value(df: DataFrame):
+    """The first column of :func:`one_row`, or None when there is no row."""
+    row = one_row(df)
+    return None if row is None else row[0]
+
+
+def nothing(df: DataFrame) -> DataFrame:
+    """No rows, same columns."""
+    return df.where(F.lit(False))
+
+
 def rows_at_minimum(df: DataFrame, col: str) -> DataFrame:
     """All rows whose ``col`` equals the column's minimum (ties all kept)."""
-    m = df.agg(F.min(col)).scalar()
-    return df.where(F.col(col) == m)
+    m = one_value(df.agg(F.min(col)))
+    return nothing(df) if m is None else df.where(F.col(col) == F.lit(m))
 
 
 def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key is ``NOT IN`` the right keys, with SQL null semantics.
 
     An empty right side keeps every left row.  Otherwise a null left key never
-    passes, and one null among the right keys removes every row.  The plan is a
-    left anti join plus one global count over the right side, read as a scalar
-    subquery, so the right side is shuffled like any join input and never has
-    to fit in one task's memory.
+    passes, and one null among the right keys removes every row.  One global
+    count over the right key column decides which case holds; the rest is a
+    left anti join, so the right side is shuffled like any join input and never
+    has to fit in one task's memory (Spark's own null-aware anti join
+    broadcasts it).
     """
-    stats = right.agg(F.count(F.lit(1)).alias("n"), F.count(right_key).alias("n_key"))
-    n = stats.select("n").scalar()
-    n_key = stats.select("n_key").scalar()
+    stats = one_row(right.agg(F.count(F.lit(1)).alias("n"), F.count(right_key).alias("n_key")))
+    if stats["n"] == 0:
+        return left
+    if stats["n_key"] != stats["n"]:
+        return nothing(left)
     keys = right.select(F.col(right_key).alias("_nk")).where(F.col("_nk").isNotNull())
-    guarded = left.where((n == 0) | (F.col(left_key).isNotNull() & (n == n_key)))
-    return guarded.join(keys, F.col(left_key) == F.col("_nk"), "left_anti")
+    return (left.where(F.col(left_key).isNotNull())
+            .join(keys, F.col(left_key) == F.col("_nk"), "left_anti"))
 
 
 def semi(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from ward_analytics.functions.dates import (
     calendar_day_gap,
     elapsed_micros,
     month_gap,
+    months_back_start,
     truncate_number,
     ts_lit,
     year_range,
@@ -31,6 +32,9 @@ from ward_analytics.operators.relational import (
     group_having,
     most_frequent,
     not_in,
+    nothing,
+    one_value,
+    rows_at_minimum,
     semi,
     sort_rows,
 )
@@ -81,8 +85,8 @@ def top_doctor_classes(h: Hospital, variant: str = "a") -> DataFrame:
 
 def top_treatment_medicine(h: Hospital, limit: int | None = 1) -> DataFrame:
     """A medicine given with the most common treatment: the smallest name, nulls last."""
-    t = top_treatment_id(h).scalar()
-    given = h.treating.where(F.col("tcode") == t).select(F.col("mcode").alias("given"))
+    t = one_value(top_treatment_id(h))
+    given = h.treating.where(F.col("tcode") == F.lit(t)).select(F.col("mcode").alias("given"))
     names = semi(h.pharmacy, given, F.col("mcode") == F.col("given")).select("mname")
     if limit is None:
         return names.distinct()
@@ -96,8 +100,8 @@ def top_treatment_medicine_b(h: Hospital, limit: int | None = 1) -> DataFrame:
     combinations, reached by equi-joins on the distinct medicine codes given
     with the treatment.
     """
-    t = top_treatment_id(h).scalar()
-    given = (h.treating.where(F.col("tcode") == t)
+    t = one_value(top_treatment_id(h))
+    given = (h.treating.where(F.col("tcode") == F.lit(t))
              .select(F.col("mcode").alias("given"), F.col("tcode").alias("given_t")).distinct())
     cands = (given.join(h.pharmacy.select("mcode", "mname"), F.col("mcode") == F.col("given"))
              .join(h.treatment.select("tcode", "tname"), F.col("tcode") == F.col("given_t"))
@@ -109,10 +113,17 @@ def top_treatment_medicine_b(h: Hospital, limit: int | None = 1) -> DataFrame:
 
 
 def _recent_patients(h: Hospital, as_of, months: int, truncate: bool) -> DataFrame:
+    """Distinct patients with a bill whose month gap to the as-of time is at most ``months``.
+
+    Both forms of the test imply a gap below ``months + 1``, so bills before
+    the start of the month ``months + 1`` back are excluded by a literal range
+    the scan can use, before the exact gap is computed.
+    """
     gap = month_gap(ts_lit(as_of), F.col("paydate"))
     if truncate:
         gap = truncate_number(gap)
-    return (h.payment.where(F.col("p1_id").isNotNull() & (gap <= months))
+    since = months_back_start(as_of, months + 1)
+    return (h.payment.where(F.col("p1_id").isNotNull() & (F.col("paydate") >= since) & (gap <= months))
             .select(F.col("p1_id").alias("recent")).distinct())
 
 
@@ -173,24 +184,32 @@ def busiest_room_b(h: Hospital) -> DataFrame:
 def peak_year_reasons(h: Hospital) -> DataFrame:
     """descp of every visit in the calendar year with the most visit rows.
 
-    No rows when the null year wins.
+    No rows when the null year wins.  The winning year becomes a timestamp
+    range on the visit date, which the Parquet reader can use to skip row groups.
     """
     visits = h.record_info
-    peak = most_frequent(visits.select(F.year("rdate").alias("year")), "year").select("year")
-    return visits.where(F.year("rdate") == peak.scalar()).select("descp")
+    year = one_value(most_frequent(visits.select(F.year("rdate").alias("year")), "year"))
+    if year is None:
+        return nothing(visits).select("descp")
+    lo, hi = year_range(year)
+    return visits.where((F.col("rdate") >= lo) & (F.col("rdate") < hi)).select("descp")
 
 
 def peak_year_reasons_b(h: Hospital) -> DataFrame:
     """Second version: year as text, ranked by count(record_no): visit_year, descp."""
-    visits = h.record_info.withColumn("visit_year", year_text(F.col("rdate")))
-    y = most_frequent(visits, "visit_year", counted="record_no").select("visit_year").scalar()
-    return visits.where(F.col("visit_year") == y).select("visit_year", "descp")
+    visits = h.record_info
+    ranked = visits.withColumn("visit_year", year_text(F.col("rdate")))
+    y = one_value(most_frequent(ranked, "visit_year", counted="record_no"))
+    if y is None:
+        return nothing(ranked).select("visit_year", "descp")
+    lo, hi = year_range(int(y))
+    return (visits.where((F.col("rdate") >= lo) & (F.col("rdate") < hi))
+            .select(F.lit(y).alias("visit_year"), "descp"))
 
 
 def shortest_treatments(h: Hospital) -> DataFrame:
     """Every treatment whose duration equals the minimum duration (all ties)."""
-    m = h.treatment.agg(F.min("duration")).scalar()
-    return h.treatment.where(F.col("duration") == m)
+    return rows_at_minimum(h.treatment, "duration")
 
 
 def least_provided_treatments(h: Hospital) -> DataFrame:
@@ -199,8 +218,7 @@ def least_provided_treatments(h: Hospital) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("tcode", "given"))
     counted = (h.treatment.join(given, F.col("tcode") == F.col("given"), "left")
                .select("tcode", "tname", "duration", F.coalesce("n", F.lit(0)).alias("n_given")))
-    m = counted.agg(F.min("n_given")).scalar()
-    return counted.where(F.col("n_given") == m)
+    return rows_at_minimum(counted, "n_given")
 
 
 def admissions_since_last_hire(h: Hospital, variant: str = "a") -> DataFrame:
@@ -208,10 +226,11 @@ def admissions_since_last_hire(h: Hospital, variant: str = "a") -> DataFrame:
 
     Variant ``b`` counts admissions with a patient id only.
     """
-    last_hire = h.employee.agg(F.max("startdate")).scalar()
+    last_hire = one_value(h.employee.agg(F.max("startdate")))
     counted = F.count("p2_id") if variant == "b" else F.count(F.lit(1))
-    return h.class2_patient.where(F.col("admt_date") >= last_hire).agg(
-        counted.alias("n_admissions"))
+    admissions = (nothing(h.class2_patient) if last_hire is None
+                  else h.class2_patient.where(F.col("admt_date") >= ts_lit(last_hire)))
+    return admissions.agg(counted.alias("n_admissions"))
 
 
 _VISIT_COLUMNS = ["record_no", "rdate", "appt", "descp", "p1_id"]

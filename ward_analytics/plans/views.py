@@ -19,6 +19,7 @@ from ward_analytics.operators.relational import (
     group_having,
     most_frequent,
     not_in,
+    one_value,
     semi,
 )
 from ward_analytics.sources.hospital import Hospital
@@ -63,7 +64,7 @@ def top_treatment_bills(h: Hospital, variant: str = "a") -> DataFrame:
     multiply.  Variant ``b`` ranks treatments by all their treating rows and
     names the amount ``payamt``.
     """
-    t = top_treatment_id(h, count_all_rows=(variant == "b")).select("tcode").scalar()
+    t = F.lit(one_value(top_treatment_id(h, count_all_rows=(variant == "b"))))
     treatment = h.treatment.where(F.col("tcode") == t).select(F.col("tcode").alias("t_code"), "tname")
     treating = h.treating.where(F.col("tcode") == t).select("tcode", "p2_id")
     bills = h.payment.select(F.col("p1_id").alias("bill_p1"), "amt_due")
@@ -153,7 +154,7 @@ def top_reason_treatment(h: Hospital, limit: int | None = 1) -> DataFrame:
     the smallest (tcode, tname) is returned; ``limit=None`` returns all
     distinct candidates.
     """
-    reason = top_visit_reason(h).scalar()
+    reason = F.lit(one_value(top_visit_reason(h))).cast("string")
     patients = h.record_info.where(F.col("descp") == reason).select(F.col("p1_id").alias("rp"))
     tcodes = semi(h.treating, patients, F.col("p2_id") == F.col("rp")).select(
         F.col("tcode").alias("given"))
