@@ -241,3 +241,12 @@ def test_duplicate_person_candidates(spark):
     h = from_frames(spark, {"person": _rows(spark, "person", person)})
     got = sorted((r.id_a, r.id_b, r.group_size) for r in summaries.duplicate_person_candidates(h).collect())
     assert got == [("P1", "P2", 3), ("P1", "P3", 3), ("P2", "P3", 3)]
+
+
+def test_staff_admitted_early_with_lower_bound(spark):
+    employee = [("E1", _ts("2020-01-15 00:00:00"), "nurse", None, None)]
+    adm = [("E1", None, None, _ts(d), None, None) for d in ["2020-04-15 00:00:00", "2019-01-01 00:00:00"]]
+    h = from_frames(spark, {"employee": _rows(spark, "employee", employee),
+                            "person": _rows(spark, "person", [_person("E1")]),
+                            "class2_patient": _rows(spark, "class2_patient", adm)})
+    assert reports.staff_admitted_early(h, lower=0).count() == 1

@@ -99,6 +99,21 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
             .join(keys, F.col(left_key) == F.col("_nk"), "left_anti"))
 
 
+def join_time_bound(left: DataFrame, right: DataFrame, keys_equal: Column, gap: Column,
+                    upper: float, lower: float | None = None, strict_upper: bool = False,
+                    ) -> DataFrame:
+    """Inner equi-join whose pairs must also have ``gap <= upper`` (``< upper`` when
+    ``strict_upper``) and, when given, ``gap >= lower``.
+
+    The equality drives the join (hash partitioning on the key); the gap test
+    is a residual condition evaluated on matched pairs only.
+    """
+    cond = keys_equal & ((gap < upper) if strict_upper else (gap <= upper))
+    if lower is not None:
+        cond = cond & (gap >= lower)
+    return left.join(right, cond)
+
+
 def semi(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
     """``IN``/``EXISTS``: left rows with a match, never multiplied."""
     return left.join(right, on, "left_semi")

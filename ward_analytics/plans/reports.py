@@ -30,6 +30,7 @@ from ward_analytics.functions.dates import (
 from ward_analytics.functions.money import MONEY_TYPE, parse_money
 from ward_analytics.operators.relational import (
     group_having,
+    join_time_bound,
     most_frequent,
     not_in,
     nothing,
@@ -47,24 +48,26 @@ def doctor_roster(h: Hospital) -> DataFrame:
     return sort_rows(h.doctor.select("dtype", "specialization", "startdate"), "dtype")
 
 
-def staff_admitted_early(h: Hospital, months: int = 3, variant: str = "a") -> DataFrame:
+def staff_admitted_early(h: Hospital, months: int = 3, variant: str = "a",
+                         lower: float | None = None) -> DataFrame:
     """Names of employees admitted no later than ``months`` after their start date.
 
-    Admissions before the start date qualify.  Variant ``b`` matches the
-    admission by the patient's employee id instead of the admitted id.
+    Admissions before the start date qualify unless ``lower`` bounds the month
+    gap from below (``lower=0``: only on or after the start).  Variant ``b``
+    matches the admission by the patient's employee id instead of the admitted id.
     """
     e = h.employee.select("id", "startdate")
     p = h.person.select(F.col("id").alias("pid"), "fname", "lname")
     c = h.class2_patient.select(F.col("emp_id" if variant == "b" else "p2_id").alias("adm_id"),
                                 "admt_date")
-    return (e.join(c, (c.adm_id == e.id)
-                   & (month_gap(F.col("admt_date"), F.col("startdate")) <= months))
+    gap = month_gap(F.col("admt_date"), F.col("startdate"))
+    return (join_time_bound(e, c, F.col("adm_id") == F.col("id"), gap, months, lower)
             .join(p, F.col("pid") == F.col("id"))
             .select("fname", "lname"))
 
 
-def staff_admitted_early_b(h: Hospital, months: int = 3) -> DataFrame:
-    return staff_admitted_early(h, months, variant="b")
+def staff_admitted_early_b(h: Hospital, months: int = 3, lower: float | None = None) -> DataFrame:
+    return staff_admitted_early(h, months, variant="b", lower=lower)
 
 
 def top_doctor_average_age(h: Hospital, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -245,19 +248,18 @@ def visits_near_admission(h: Hospital, days: int = 7, lower: int | None = None)
     r = h.record_info
     c = h.class2_patient.select(F.col("p1_id").alias("adm_p1"), "admt_date")
     gap = calendar_day_gap(F.col("admt_date"), F.col("rdate"))
-    cond = (F.col("p1_id") == F.col("adm_p1")) & (gap < days)
-    if lower is not None:
-        cond = cond & (gap >= lower)
-    return r.join(c, cond).select(*_VISIT_COLUMNS)
+    return (join_time_bound(r, c, F.col("p1_id") == F.col("adm_p1"), gap, days, lower,
+                            strict_upper=True)
+            .select(*_VISIT_COLUMNS))
 
 
 def visits_near_admission_b(h: Hospital, days: int = 7) -> DataFrame:
     """Second version: joined on the admitted id, elapsed days (times included) <= ``days``."""
     r = h.record_info
     c = h.class2_patient.select(F.col("p2_id").alias("adm_p2"), "admt_date")
-    cond = ((F.col("p1_id") == F.col("adm_p2"))
-            & (elapsed_micros(F.col("admt_date"), F.col("rdate")) <= days * MICROS_PER_DAY))
-    return r.join(c, cond).select(*_VISIT_COLUMNS)
+    gap = elapsed_micros(F.col("admt_date"), F.col("rdate"))
+    return (join_time_bound(r, c, F.col("p1_id") == F.col("adm_p2"), gap, days * MICROS_PER_DAY)
+            .select(*_VISIT_COLUMNS))
 
 
 def monthly_billing(h: Hospital, year: int = 2017, amount: str = "amt_due") -> DataFrame:
