@@ -1,0 +1,37 @@
+"""Hot-key split joins give the same rows as a plain join."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from ward_analytics.operators.skew import hot_keys, split_hot_join
+
+
+def test_split_join_equals_plain_join(spark):
+    # Made-up rows: key "hot" holds most of the big side; nulls never match.
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(600)] + [(999, None)],
+                                "id int, k string")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k6", 4), (None, 5)], "sk string, v int")
+    assert hot_keys(big, "k", share=0.2, min_rows=10) == ["hot"]
+    extra = (F.col("v") != 2) | (F.col("id") < 100)
+    plain = big.join(small, (F.col("k") == F.col("sk")) & extra)
+    split = split_hot_join(big, "k", small, "sk", extra, buckets=5, share=0.2, min_rows=10)
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.select(*split.columns).collect()))
+    none_hot = split_hot_join(big, "k", small, "sk", extra, hot=[])
+    assert none_hot.count() == plain.count()
+
+
+def test_split_join_on_visits_with_forced_hot_patient(spark):
+    from tests.conftest import data_root
+    from ward_analytics.functions.dates import calendar_day_gap
+    from ward_analytics.sources.hospital import Hospital
+
+    h = Hospital(spark, f"{data_root()}/odd")
+    r = h.record_info
+    c = h.class2_patient.select(F.col("p1_id").alias("adm_p1"), "admt_date")
+    extra = calendar_day_gap(F.col("admt_date"), F.col("rdate")) < 7
+    hot = hot_keys(r, "p1_id", share=0.05, min_rows=100)
+    assert "P100" in hot
+    split = split_hot_join(r, "p1_id", c, "adm_p1", extra, buckets=8, hot=hot)
+    plain = r.join(c, (F.col("p1_id") == F.col("adm_p1")) & extra)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0

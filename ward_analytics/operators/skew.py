@@ -1,0 +1,57 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+A hash-partitioned join sends every row of one key to one task.  When one key
+(a walk-in account, a busy doctor) holds a large share of a table, that task
+holds that share.  :func:`split_hot_join` first finds the hot keys with a
+pre-aggregated count (map-side partial aggregation, then at most
+``max_hot_keys`` rows reach the driver), joins the other keys as usual, and
+joins the hot keys' rows salted over ``buckets`` partitions, with the other
+side's rows for those keys copied once per bucket.  Adaptive execution's skew
+handling does the same at runtime when it is enabled; this keeps the plan
+balanced without relying on it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 1_000_000,
+             max_hot_keys: int = 64) -> list:
+    """Non-null values of ``key`` holding at least ``share`` of the rows and ``min_rows`` rows."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(min_rows, share * total)
+    rows = (counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc())
+            .limit(max_hot_keys).collect())
+    return [r[key] for r in rows]
+
+
+def split_hot_join(big: DataFrame, big_key: str, small: DataFrame, small_key: str,
+                   extra: Column | None = None, buckets: int = 32, hot: list | None = None,
+                   **hot_options) -> DataFrame:
+    """Inner join ``big.big_key == small.small_key`` (and ``extra``), balanced over hot keys.
+
+    ``hot`` gives the hot keys of ``big``; by default they are found with
+    :func:`hot_keys`.  Column names of the two sides must not collide.
+    """
+    if hot is None:
+        hot = hot_keys(big, big_key, **hot_options)
+    cond = F.col(big_key) == F.col(small_key)
+    if extra is not None:
+        cond = cond & extra
+    if not hot:
+        return big.join(small, cond)
+    hot_values = F.array(*[F.lit(v) for v in hot])
+    big_hot = F.array_contains(hot_values, F.col(big_key))
+    small_hot = F.array_contains(hot_values, F.col(small_key))
+    cold = big.where(~big_hot | F.col(big_key).isNull()).join(
+        small.where(~small_hot | F.col(small_key).isNull()), cond)
+    salted = big.where(big_hot).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
+    copies = small.where(small_hot).withColumn(
+        "_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    warm = (salted.join(copies, cond & (F.col("_salt") == F.col("_salt_s")))
+            .drop("_salt", "_salt_s"))
+    return cold.unionByName(warm)

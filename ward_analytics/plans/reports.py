@@ -39,6 +39,7 @@ from ward_analytics.operators.relational import (
     semi,
     sort_rows,
 )
+from ward_analytics.operators.skew import split_hot_join
 from ward_analytics.plans.views import top_doctor_ids, top_treatment_id
 from ward_analytics.sources.hospital import Hospital
 
@@ -243,14 +244,14 @@ def visits_near_admission(h: Hospital, days: int = 7, lower: int | None = None)
     """Visits of patients admitted less than ``days`` calendar days after the visit.
 
     Admissions before the visit qualify (``lower`` bounds the gap from below).
-    One row per matching (visit, admission) pair; repeats multiply.
+    One row per matching (visit, admission) pair; repeats multiply.  Hot
+    patients (the walk-in account) are spread over salted partitions.
     """
     r = h.record_info
     c = h.class2_patient.select(F.col("p1_id").alias("adm_p1"), "admt_date")
     gap = calendar_day_gap(F.col("admt_date"), F.col("rdate"))
-    return (join_time_bound(r, c, F.col("p1_id") == F.col("adm_p1"), gap, days, lower,
-                            strict_upper=True)
-            .select(*_VISIT_COLUMNS))
+    cond = gap < days if lower is None else (gap < days) & (gap >= lower)
+    return split_hot_join(r, "p1_id", c, "adm_p1", cond).select(*_VISIT_COLUMNS)
 
 
 def visits_near_admission_b(h: Hospital, days: int = 7) -> DataFrame:
@@ -258,7 +259,7 @@ def visits_near_admission_b(h: Hospital, days: int = 7) -> DataFrame:
     r = h.record_info
     c = h.class2_patient.select(F.col("p2_id").alias("adm_p2"), "admt_date")
     gap = elapsed_micros(F.col("admt_date"), F.col("rdate"))
-    return (join_time_bound(r, c, F.col("p1_id") == F.col("adm_p2"), gap, days * MICROS_PER_DAY)
+    return (split_hot_join(r, "p1_id", c, "adm_p2", gap <= days * MICROS_PER_DAY)
             .select(*_VISIT_COLUMNS))
 
 

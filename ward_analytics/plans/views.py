@@ -22,6 +22,7 @@ from ward_analytics.operators.relational import (
     one_value,
     semi,
 )
+from ward_analytics.operators.skew import split_hot_join
 from ward_analytics.sources.hospital import Hospital
 
 
@@ -61,15 +62,15 @@ def top_treatment_bills(h: Hospital, variant: str = "a") -> DataFrame:
     """Most common treatment name with the amount due of every bill of each patient given it.
 
     One row per (treatment row, treating row, bill of that patient); repeats
-    multiply.  Variant ``b`` ranks treatments by all their treating rows and
+    multiply.  Bills of hot patients are spread over salted partitions.  Variant ``b`` ranks treatments by all their treating rows and
     names the amount ``payamt``.
     """
     t = F.lit(one_value(top_treatment_id(h, count_all_rows=(variant == "b"))))
     treatment = h.treatment.where(F.col("tcode") == t).select(F.col("tcode").alias("t_code"), "tname")
     treating = h.treating.where(F.col("tcode") == t).select("tcode", "p2_id")
     bills = h.payment.select(F.col("p1_id").alias("bill_p1"), "amt_due")
-    joined = (treating.join(treatment, F.col("t_code") == F.col("tcode"))
-              .join(bills, F.col("bill_p1") == F.col("p2_id")))
+    given = treating.join(treatment, F.col("t_code") == F.col("tcode"))
+    joined = split_hot_join(bills, "bill_p1", given, "p2_id")
     amount = "payamt" if variant == "b" else "amt_due"
     return joined.select("tname", F.col("amt_due").alias(amount))
 
