@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ward_analytics.functions.dates import DEFAULT_AS_OF, as_of_plus_days
 from ward_analytics.functions.money import MONEY_TYPE, parse_money
 from ward_analytics.functions.text import fold_name, fold_text, phone_digits
+from ward_analytics.operators.skew import split_hot_join
 from ward_analytics.plans.reports import idle_doctors
 from ward_analytics.sources.hospital import Hospital
 
@@ -308,11 +309,12 @@ def reason_treatment_pairs(h: Hospital) -> DataFrame:
 
     Both sides are reduced to distinct (patient, reason) and (patient,
     treatment) before the join, so a patient contributes each pair once and the
-    count of joined rows is the count of distinct patients.
+    count of joined rows is the count of distinct patients.  A patient with
+    very many reasons (the walk-in account) is spread over salted partitions.
     """
     reasons = (h.record_info.where(F.col("descp").isNotNull() & F.col("p1_id").isNotNull())
                .select("p1_id", "descp").distinct())
     given = (h.treating.where(F.col("tcode").isNotNull() & F.col("p2_id").isNotNull())
              .select("p2_id", "tcode").distinct())
-    return (reasons.join(given, F.col("p1_id") == F.col("p2_id"))
+    return (split_hot_join(reasons, "p1_id", given, "p2_id")
             .groupBy("descp", "tcode").agg(F.count(F.lit(1)).alias("n_patients")))
