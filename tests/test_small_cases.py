@@ -250,3 +250,26 @@ def test_staff_admitted_early_with_lower_bound(spark):
                             "person": _rows(spark, "person", [_person("E1")]),
                             "class2_patient": _rows(spark, "class2_patient", adm)})
     assert reports.staff_admitted_early(h, lower=0).count() == 1
+
+
+def test_next_later_instant_crosses_days(spark):
+    from ward_analytics.operators.sequence import next_later_instant
+    ev = spark.createDataFrame([("a", _ts(t)) for t in [
+        "2020-01-01 10:00:00", "2020-01-01 10:00:00", "2020-01-01 12:00:00", "2020-01-05 09:00:00"]]
+        + [("b", _ts("2020-01-01 11:00:00")), (None, _ts("2020-01-02 00:00:00"))], "k string, t timestamp_ntz")
+    got = {(r.k, r.t): r.next_ts for r in next_later_instant(ev, "k", "t").collect()}
+    assert got == {("a", _ts("2020-01-01 10:00:00")): _ts("2020-01-01 12:00:00"),
+                   ("a", _ts("2020-01-01 12:00:00")): _ts("2020-01-05 09:00:00"),
+                   ("a", _ts("2020-01-05 09:00:00")): None,
+                   ("b", _ts("2020-01-01 11:00:00")): None}
+
+
+def test_readmissions_boundary(spark):
+    adm = [("P1", None, None, _ts("2020-01-01 00:00:00"), None, 5),     # discharged 01-06
+           ("P1", None, None, _ts("2020-02-05 00:00:00"), None, None),  # exactly 30 days later
+           ("P1", None, None, _ts("2020-03-07 00:00:01"), None, 1),     # not readmitted after null stay
+           ("P2", None, None, _ts("2020-01-10 00:00:00"), None, 0),
+           ("P2", None, None, _ts("2020-02-09 00:00:01"), None, 2)]     # one second too late
+    h = from_frames(spark, {"class2_patient": _rows(spark, "class2_patient", adm)})
+    got = {(r.year, r.month): (r.n_admissions, r.n_readmitted) for r in summaries.readmissions_by_month(h).collect()}
+    assert got == {(2020, 1): (2, 1), (2020, 2): (2, 0), (2020, 3): (1, 0)}

@@ -293,6 +293,18 @@ def reason_treatment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def admissions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.admissions_by_month(_h(spark, data_dir))
+
+
+def medicine_expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.medicine_expiry_schedule(_h(spark, data_dir))
+
+
+def readmissions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.readmissions_by_month(_h(spark, data_dir))
+
+
 # Approximate analyses and sampling.
 
 def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

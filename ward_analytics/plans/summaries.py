@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ward_analytics.functions.dates import DEFAULT_AS_OF, as_of_plus_days
+from ward_analytics.functions.dates import DEFAULT_AS_OF, as_of_plus_days, ts_lit
 from ward_analytics.functions.money import MONEY_TYPE, parse_money
 from ward_analytics.functions.text import fold_name, fold_text, phone_digits
+from ward_analytics.operators.sequence import next_later_instant
 from ward_analytics.operators.skew import split_hot_join
 from ward_analytics.plans.reports import idle_doctors
 from ward_analytics.sources.hospital import Hospital
@@ -146,23 +147,14 @@ def return_visits_by_reason(h: Hospital, window_days: int = 30) -> DataFrame:
     """Per folded visit reason: visits, visits followed by the same patient's next
     visit within ``window_days`` (strictly later instant), and the rate.
 
-    The next later instant of a patient is found without one task holding a
-    patient's whole history: within a calendar day by a window over
-    (patient, day), and across days by a window over the patient's per-day
-    first instants, which number at most the days in the calendar.
+    The next later visit of each (patient, time) comes from
+    :func:`~ward_analytics.operators.sequence.next_later_instant`, which never
+    puts a patient's whole history in one task.
     """
     visits = (h.record_info.distinct()
               .where(F.col("p1_id").isNotNull() & F.col("rdate").isNotNull()))
-    instants = visits.select("p1_id", "rdate").distinct().withColumn("day", F.to_date("rdate"))
-    in_day = Window.partitionBy("p1_id", "day").orderBy("rdate")
-    with_next = instants.withColumn("next_same_day", F.lead("rdate").over(in_day))
-    firsts = instants.groupBy("p1_id", "day").agg(F.min("rdate").alias("first_of_day"))
-    by_day = Window.partitionBy("p1_id").orderBy("day")
-    next_day = firsts.select(F.col("p1_id").alias("np"), F.col("day").alias("nd"),
-                             F.lead("first_of_day").over(by_day).alias("next_other_day"))
-    nxt = (with_next.join(next_day, (F.col("p1_id") == F.col("np")) & (F.col("day") == F.col("nd")))
-           .select(F.col("p1_id").alias("xp"), F.col("rdate").alias("xr"),
-                   F.coalesce("next_same_day", "next_other_day").alias("next_visit")))
+    nxt = next_later_instant(visits, "p1_id", "rdate", "next_visit").select(
+        F.col("p1_id").alias("xp"), F.col("rdate").alias("xr"), "next_visit")
     limit_micros = window_days * 86400 * 1_000_000
     returned = (F.col("next_visit").isNotNull()
                 & (F.timestamp_diff("MICROSECOND", F.col("rdate"), F.col("next_visit"))
@@ -318,3 +310,52 @@ def reason_treatment_pairs(h: Hospital) -> DataFrame:
              .select("p2_id", "tcode").distinct())
     return (split_hot_join(reasons, "p1_id", given, "p2_id")
             .groupBy("descp", "tcode").agg(F.count(F.lit(1)).alias("n_patients")))
+
+
+def admissions_by_month(h: Hospital) -> DataFrame:
+    """Per (year, month) of admission over distinct admission rows: admissions,
+    distinct patients, staff admissions and mean stay."""
+    adm = h.class2_patient.distinct().where(F.col("admt_date").isNotNull())
+    return (adm.groupBy(F.year("admt_date").alias("year"), F.month("admt_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_admissions"),
+                 F.countDistinct("p2_id").alias("n_patients"),
+                 F.count("emp_id").alias("n_staff_admissions"),
+                 F.avg("duration").alias("avg_stay")))
+
+
+def medicine_expiry_schedule(h: Hospital, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stock by expiry month: medicines and units (positive stock only) expiring in
+    each calendar month, with everything expired before the as-of time in one
+    ``expired`` row (month null)."""
+    expired = F.col("expir_date") < ts_lit(as_of)
+    stock = h.pharmacy.where(F.col("expir_date").isNotNull())
+    return (stock.groupBy(
+                F.when(expired, "expired").otherwise("upcoming").alias("status"),
+                F.when(~expired, F.year("expir_date")).alias("year"),
+                F.when(~expired, F.month("expir_date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_medicines"),
+                 F.coalesce(F.sum(F.when(F.col("qty") > 0, F.col("qty"))), F.lit(0))
+                 .cast("long").alias("units")))
+
+
+def readmissions_by_month(h: Hospital, window_days: int = 30) -> DataFrame:
+    """Per (year, month) of admission: admissions and those followed by the same
+    patient's next admission no later than ``window_days`` after discharge.
+
+    Discharge is the admission time plus the stay in days (a stay of 0 days is
+    discharged the same day); admissions without a stay length are counted but
+    never readmitted.  The next admission comes from
+    :func:`~ward_analytics.operators.sequence.next_later_instant`.
+    """
+    adm = (h.class2_patient.distinct()
+           .where(F.col("p2_id").isNotNull() & F.col("admt_date").isNotNull()))
+    nxt = next_later_instant(adm, "p2_id", "admt_date", "next_admission").select(
+        F.col("p2_id").alias("np"), F.col("admt_date").alias("na"), "next_admission")
+    discharge = F.timestamp_add("DAY", F.col("duration"), F.col("admt_date"))
+    readmitted = (F.col("next_admission").isNotNull() & F.col("duration").isNotNull()
+                  & (F.col("next_admission") <= F.timestamp_add("DAY", F.lit(window_days), discharge)))
+    marked = adm.join(nxt, (F.col("p2_id") == F.col("np")) & (F.col("admt_date") == F.col("na")))
+    return (marked.groupBy(F.year("admt_date").alias("year"), F.month("admt_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_admissions"),
+                 F.count(F.when(readmitted, 1)).alias("n_readmitted"))
+            .withColumn("readmission_rate", F.col("n_readmitted") / F.col("n_admissions")))
