@@ -92,6 +92,11 @@ def elapsed_micros(a: Column, b: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", b, a)
 
 
+def elapsed_days(a: Column, b: Column) -> Column:
+    """Days from ``b`` to ``a`` as a double, times of day included."""
+    return elapsed_micros(a, b) / float(MICROS_PER_DAY)
+
+
 def year_text(ts: Column) -> Column:
     """Four-digit year as text."""
     return F.date_format(ts, "yyyy")

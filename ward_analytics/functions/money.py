@@ -22,9 +22,13 @@ def is_money(text: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """Exact decimal amount, or null for null and invalid text."""
+    """Exact decimal amount, or null for null and invalid text.
+
+    An amount too large for ``decimal(38,2)`` also gives null rather than
+    failing the whole job.
+    """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(MONEY_PATTERN), trimmed.cast(MONEY_TYPE))
+    return F.when(trimmed.rlike(MONEY_PATTERN), trimmed.try_cast(MONEY_TYPE))
 
 
 def money_sum(text: Column) -> Column:

@@ -31,7 +31,7 @@ def _count_rows(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def load_hospital_tables(spark: SparkSession, source_dir: str, target_dir: str,
                          replace: bool = False, tables: Sequence[str] = HOSPITAL_TABLES,
-                         ) -> DataFrame:
+                         parallelism: int = 4) -> DataFrame:
     """Load the raw tables under their declared schemas into ``target_dir/<name>/``.
 
     No row is dropped or changed.  A completed load (``_LOADED`` marker) is
@@ -44,12 +44,17 @@ def load_hospital_tables(spark: SparkSession, source_dir: str, target_dir: str,
     done_marker = f"{target_dir}/_LOADED"
     if store.path_exists(spark, done_marker) and not replace:
         raise FileExistsError(f"{target_dir} already holds a completed load; pass replace=True")
-    for name in tables:
+    def load(name: str) -> None:
         path = f"{target_dir}/{name}"
         if store.is_committed(spark, path) and not replace:
-            continue
+            return
         df = table_scan(spark, table_path(source_dir, name), TABLES[name].schema)
         store.table_replace(df, TABLES[name], path)
+
+    # Tables are independent write jobs; submitting a few at once keeps the
+    # cluster busy while small tables commit.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(load, list(tables)))
     report_path = f"{target_dir}/_integrity_report"
     if set(HOSPITAL_TABLES) <= set(tables) and (replace or not store.is_committed(spark, report_path)):
         checks.integrity_report(Hospital(spark, target_dir)).write.mode("overwrite").parquet(report_path)
