@@ -305,6 +305,10 @@ def readmissions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.readmissions_by_month(_h(spark, data_dir))
 
 
+def doctor_monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.doctor_monthly_visits(_h(spark, data_dir))
+
+
 # Approximate analyses and sampling.
 
 def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

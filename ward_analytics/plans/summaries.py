@@ -366,3 +366,20 @@ def readmissions_by_month(h: Hospital, window_days: int = 30) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_admissions"),
                  F.count(F.when(readmitted, 1)).alias("n_readmitted"))
             .withColumn("readmission_rate", F.col("n_readmitted") / F.col("n_admissions")))
+
+
+def doctor_monthly_visits(h: Hospital) -> DataFrame:
+    """Per outpatient doctor and calendar month: visits of their assigned patients and
+    how many of those patients visited.
+
+    Visits are counted per (patient, month) before the join, so a patient with
+    a large share of all visits reaches the join as one row per month.
+    """
+    per_patient = (h.record_info.where(F.col("p1_id").isNotNull() & F.col("rdate").isNotNull())
+                   .groupBy("p1_id", F.year("rdate").alias("year"), F.month("rdate").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    assigned = (h.class1_patient.where(F.col("doc_id").isNotNull())
+                .select(F.col("p1_id").alias("c_p1"), "doc_id"))
+    return (per_patient.join(assigned, F.col("p1_id") == F.col("c_p1"))
+            .groupBy("doc_id", "year", "month")
+            .agg(F.sum("n").alias("n_visits"), F.countDistinct("p1_id").alias("n_patients")))
