@@ -48,7 +48,7 @@ def load_hospital_tables(spark: SparkSession, source_dir: str, target_dir: str,
         path = f"{target_dir}/{name}"
         if store.is_committed(spark, path) and not replace:
             return
-        df = table_scan(spark, table_path(source_dir, name), TABLES[name].schema)
+        df = table_scan(spark, table_path(source_dir, name, spark), TABLES[name].schema)
         store.table_replace(df, TABLES[name], path)
 
     # Tables are independent write jobs; submitting a few at once keeps the

@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ward_analytics.schema import TABLES
+from ward_analytics.sources.store import path_exists
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a table: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of a table: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``.
+
+    Existence is checked through Hadoop's file system when a session is given
+    (any storage Spark reads), else on the local file system.
+    """
     file_form = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if "://" in data_dir or os.path.exists(file_form):
-        return file_form
-    return f"{data_dir.rstrip('/')}/{name}"
+    if spark is not None:
+        exists = path_exists(spark, file_form)
+    else:
+        exists = os.path.exists(file_form)
+    return file_form if exists else f"{data_dir.rstrip('/')}/{name}"
 
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,7 +47,8 @@ class Hospital:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return table_scan(self.spark, table_path(self.data_dir, name), TABLES[name].schema)
+        return table_scan(self.spark, table_path(self.data_dir, name, self.spark),
+                          TABLES[name].schema)
 
     @cached_property
     def person(self) -> DataFrame:
