@@ -38,6 +38,15 @@ def _small_star(e: DataFrame) -> DataFrame:
     return neighbours.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal: one full outer join, stopped at
+    the first edge found on one side only."""
+    diff = (a.withColumn("_in_a", F.lit(True)).join(b.withColumn("_in_b", F.lit(True)),
+                                                    ["u", "v"], "full_outer")
+            .where(F.col("_in_a").isNull() | F.col("_in_b").isNull()))
+    return diff.isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200,
                          ) -> DataFrame:
     """One row per vertex on some edge: id and component (the smallest id connected to it).
@@ -55,7 +64,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        unchanged = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        unchanged = _same_edges(e, nxt)
         e = nxt
         if unchanged:
             break
