@@ -78,3 +78,17 @@ def test_idle_doctor_alert_fires_once_after_quiet_period(spark, tmp_dir):
                                         allowed_lateness="1 day", max_files_per_trigger=1).collect()
     assert [(r.doc_id, r.last_bill) for r in got] == [("D1", start)]
     assert got[0].alert_at == start + timedelta(days=152)
+
+
+def test_visit_ingest_with_bounded_lateness(spark, tmp_dir):
+    src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    bounded = {"event_column": "rdate", "allowed_lateness": "450 days"}
+    day = datetime(2022, 1, 1)
+    _deliver(spark, [_visit(1, day), _visit(2, None), _visit(2, None)], "record_info", src)
+    _deliver(spark, [_visit(3, day + timedelta(days=800))], "record_info", src)
+    ingest.ingest(spark, src, "record_info", out, ckpt, 1, **bounded)
+    # 400 days late, a far-away copy of an old row, and a null-time copy.
+    _deliver(spark, [_visit(4, day + timedelta(days=400)), _visit(1, day), _visit(2, None)],
+             "record_info", src)
+    got = ingest.ingest(spark, src, "record_info", out, ckpt, 1, **bounded)
+    assert sorted(r.record_no for r in got.collect()) == [1, 2, 3, 4]

@@ -5,7 +5,8 @@ re-delivered anywhere later in the stream are removed by streaming
 deduplication on the whole row; the file sink commits each micro-batch
 exactly once through its metadata log, and the checkpoint records source
 progress and deduplication state, so a restart neither loses nor repeats
-rows.  No watermark is applied: a row is never dropped for arriving late.
+rows.  Without a stated bound on delivery delay no watermark is applied and
+a row is never dropped for arriving late.
 
 Deduplication state holds every distinct row seen; on a cluster use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so that
@@ -15,9 +16,11 @@ state lives on local disk of the executors rather than in their heap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ward_analytics.functions.dates import event_time
 from ward_analytics.schema import TABLES
 
 
@@ -32,14 +35,28 @@ def read_arrivals(spark: SparkSession, source_dir: str, schema: StructType,
 
 def start_ingest(spark: SparkSession, source_dir: str, table: str, table_dir: str,
                  checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, event_column: str | None = None,
+                 allowed_lateness: str | None = None) -> StreamingQuery:
     """Start appending the distinct rows of a table's arrival stream to ``table_dir``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running.  Restart with the same ``checkpoint_dir``.
+
+    When rows are known to arrive at most some time after their own event time
+    (``event_column``, ``allowed_lateness`` longer than that delay), the
+    watermark lets copy-removal state for old event times be dropped; a copy
+    of a row whose event time is already behind the watermark is then dropped
+    as late, which is right because its original was stored.  Rows with a null
+    event time are kept and compared on the whole row.
     """
     schema = TABLES[table].schema
-    distinct_rows = read_arrivals(spark, source_dir, schema, max_files_per_trigger).dropDuplicates()
+    arrivals = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
+    if event_column and allowed_lateness:
+        timed = (arrivals.withColumn("_event", event_time(F.col(event_column)))
+                 .withWatermark("_event", allowed_lateness))
+        distinct_rows = timed.dropDuplicates().drop("_event")
+    else:
+        distinct_rows = arrivals.dropDuplicates()
     writer = (distinct_rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .queryName(f"ingest_{table}_{abs(hash(checkpoint_dir)) % 10**8}"))
@@ -49,8 +66,9 @@ def start_ingest(spark: SparkSession, source_dir: str, table: str, table_dir: st
 
 
 def ingest(spark: SparkSession, source_dir: str, table: str, table_dir: str,
-           checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+           checkpoint_dir: str, max_files_per_trigger: int | None = None,
+           event_column: str | None = None, allowed_lateness: str | None = None) -> DataFrame:
     """Ingest everything that has arrived, wait for it, and return the stored table."""
-    start_ingest(spark, source_dir, table, table_dir, checkpoint_dir,
-                 max_files_per_trigger).awaitTermination()
+    start_ingest(spark, source_dir, table, table_dir, checkpoint_dir, max_files_per_trigger,
+                 event_column=event_column, allowed_lateness=allowed_lateness).awaitTermination()
     return spark.read.schema(TABLES[table].schema).parquet(table_dir)
