@@ -25,10 +25,15 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "ward_analytics",
+def build_session(master: str | None = "local[*]", app_name: str = "ward_analytics",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with the recommended settings; ``conf`` overrides them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the recommended settings; ``conf`` overrides them.
+
+    ``master=None`` leaves the master to ``spark-submit`` (or Spark's default).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
