@@ -14,4 +14,13 @@ Layout:
 * :mod:`ward_analytics.jobs` exposes every analysis as ``job(spark, data_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run on executors (pandas UDFs, the heavy-hitter
+# summary, the alert state function) are shipped by value, so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
