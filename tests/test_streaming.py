@@ -92,3 +92,13 @@ def test_visit_ingest_with_bounded_lateness(spark, tmp_dir):
              "record_info", src)
     got = ingest.ingest(spark, src, "record_info", out, ckpt, 1, **bounded)
     assert sorted(r.record_no for r in got.collect()) == [1, 2, 3, 4]
+
+
+def test_daily_visit_reasons_keeps_very_late_visits_by_default(spark, tmp_dir):
+    src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    day = datetime(2015, 3, 1, 9)
+    _deliver(spark, [_visit(1, day + timedelta(days=3000))], "record_info", src)
+    aggregates.daily_visit_reasons(spark, src, out, ckpt)
+    _deliver(spark, [_visit(2, day)], "record_info", src)        # about eight years late
+    got = {r.day: r.n_visits for r in aggregates.daily_visit_reasons(spark, src, out, ckpt).collect()}
+    assert got == {datetime(2015, 3, 1): 1, datetime(2023, 5, 18): 1}

@@ -98,8 +98,8 @@ def elapsed_days(a: Column, b: Column) -> Column:
 
 
 def year_text(ts: Column) -> Column:
-    """Four-digit year as text."""
-    return F.date_format(ts, "yyyy")
+    """Four-digit year as text (built from the year field, so no time zone is involved)."""
+    return F.lpad(F.year(ts).cast("string"), 4, "0")
 
 
 def year_range(year: int) -> tuple[Column, Column]:

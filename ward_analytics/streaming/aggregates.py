@@ -78,16 +78,20 @@ def monthly_billing(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     return latest_result(spark, out_dir, ["year", "month"], ["n_bills", "total_amount"])
 
 
-def daily_visit_reasons_aggregate(visits: DataFrame, allowed_lateness: str = "450 days") -> DataFrame:
+def daily_visit_reasons_aggregate(visits: DataFrame,
+                                  allowed_lateness: str | None = None) -> DataFrame:
     """Distinct visits per (calendar day of visit, reason as stored) from a visit stream.
 
-    The watermark trails the latest visit time by ``allowed_lateness`` (longer
-    than the latest delivery delay), which bounds both the deduplication
-    state and the per-day state while still counting every late visit.
+    By default no watermark is set, so a visit counts however late it arrives;
+    copy-removal state then holds every distinct visit.  ``allowed_lateness``
+    sets a watermark that trails the latest visit time seen, which bounds the
+    state but drops visits arriving later than that behind the latest one, so
+    it is only for feeds whose delay is bounded that way.
     """
     timed = (visits.where(F.col("rdate").isNotNull())
-             .withColumn("_event", event_time(F.col("rdate")))
-             .withWatermark("_event", allowed_lateness))
+             .withColumn("_event", event_time(F.col("rdate"))))
+    if allowed_lateness:
+        timed = timed.withWatermark("_event", allowed_lateness)
     distinct_visits = timed.dropDuplicates()
     return (distinct_visits.groupBy(F.window("_event", "1 day").alias("w"), "descp")
             .agg(F.count(F.lit(1)).alias("n_visits"))
@@ -96,7 +100,7 @@ def daily_visit_reasons_aggregate(visits: DataFrame, allowed_lateness: str = "45
 
 def start_daily_visit_reasons(spark: SparkSession, source_dir: str, out_dir: str,
                               checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                              allowed_lateness: str = "450 days",
+                              allowed_lateness: str | None = None,
                               available_now: bool = True) -> StreamingQuery:
     visits = read_arrivals(spark, source_dir, TABLES["record_info"].schema, max_files_per_trigger)
     return _start(daily_visit_reasons_aggregate(visits, allowed_lateness), out_dir,
@@ -105,7 +109,7 @@ def start_daily_visit_reasons(spark: SparkSession, source_dir: str, out_dir: str
 
 def daily_visit_reasons(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None,
-                        allowed_lateness: str = "450 days") -> DataFrame:
+                        allowed_lateness: str | None = None) -> DataFrame:
     """Run the visit stream to the end of what has arrived; return day, descp, n_visits."""
     start_daily_visit_reasons(spark, source_dir, out_dir, checkpoint_dir, max_files_per_trigger,
                               allowed_lateness).awaitTermination()

@@ -42,12 +42,13 @@ def start_ingest(spark: SparkSession, source_dir: str, table: str, table_dir: st
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running.  Restart with the same ``checkpoint_dir``.
 
-    When rows are known to arrive at most some time after their own event time
-    (``event_column``, ``allowed_lateness`` longer than that delay), the
-    watermark lets copy-removal state for old event times be dropped; a copy
-    of a row whose event time is already behind the watermark is then dropped
-    as late, which is right because its original was stored.  Rows with a null
-    event time are kept and compared on the whole row.
+    By default no watermark is set and no row is ever dropped for lateness.
+    For feeds where every row arrives within a known time behind the latest
+    event time already seen, ``event_column`` and ``allowed_lateness`` set a
+    watermark that lets copy-removal state for old event times be dropped; a
+    copy of a row already behind the watermark is then dropped, which is right
+    because its original was stored.  A row arriving later than that bound
+    would be dropped too, so the option is only for such bounded feeds.
     """
     schema = TABLES[table].schema
     arrivals = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
