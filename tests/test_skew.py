@@ -12,10 +12,11 @@ def test_split_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(600)] + [(999, None)],
                                 "id int, k string")
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k6", 4), (None, 5)], "sk string, v int")
-    assert hot_keys(big, "k", share=0.2, min_rows=10) == ["hot"]
+    assert hot_keys(big, "k", share=0.2, min_rows=10, sample_fraction=1.0) == ["hot"]
     extra = (F.col("v") != 2) | (F.col("id") < 100)
     plain = big.join(small, (F.col("k") == F.col("sk")) & extra)
-    split = split_hot_join(big, "k", small, "sk", extra, buckets=5, share=0.2, min_rows=10)
+    split = split_hot_join(big, "k", small, "sk", extra, buckets=5, share=0.2, min_rows=10,
+                           sample_fraction=1.0)
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.select(*split.columns).collect()))
     none_hot = split_hot_join(big, "k", small, "sk", extra, hot=[])
     assert none_hot.count() == plain.count()
@@ -30,7 +31,7 @@ def test_split_join_on_visits_with_forced_hot_patient(spark):
     r = h.record_info
     c = h.class2_patient.select(F.col("p1_id").alias("adm_p1"), "admt_date")
     extra = calendar_day_gap(F.col("admt_date"), F.col("rdate")) < 7
-    hot = hot_keys(r, "p1_id", share=0.05, min_rows=100)
+    hot = hot_keys(r, "p1_id", share=0.05, min_rows=100, sample_fraction=0.2)
     assert "P100" in hot
     split = split_hot_join(r, "p1_id", c, "adm_p1", extra, buckets=8, hot=hot)
     plain = r.join(c, (F.col("p1_id") == F.col("adm_p1")) & extra)

@@ -18,11 +18,20 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 1_000_000,
-             max_hot_keys: int = 64) -> list:
-    """Non-null values of ``key`` holding at least ``share`` of the rows and ``min_rows`` rows."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(min_rows, share * total)
+             max_hot_keys: int = 64, sample_fraction: float = 0.01, seed: int = 29) -> list:
+    """Non-null values of ``key`` estimated to hold at least ``share`` of the rows and
+    ``min_rows`` rows.
+
+    Counts come from a ``sample_fraction`` Bernoulli sample of the key column,
+    so the detection job reads one column and shuffles at most one row per
+    sampled key; a key holding a large share is found reliably from a sample.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    if sample_fraction < 1.0:
+        keys = keys.sample(fraction=sample_fraction, seed=seed)
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    sampled_total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(min_rows * sample_fraction, share * sampled_total)
     rows = (counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc())
             .limit(max_hot_keys).collect())
     return [r[key] for r in rows]
