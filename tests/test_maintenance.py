@@ -29,6 +29,10 @@ def test_load_refuses_completed_target_and_replaces(spark, tmp_dir):
         maintenance.load_hospital_tables(spark, src, target)
     again = _counts(maintenance.load_hospital_tables(spark, src, target, replace=True))
     assert again == expected
+    for name in ("payment", "record_info", "person"):
+        stored = Hospital(spark, target).table(name)
+        source = Hospital(spark, src).table(name)
+        assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
     report = spark.read.parquet(f"{target}/_integrity_report")
     assert report.count() == 19
 

@@ -34,6 +34,9 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
+    # Column the stored table is range-partitioned and sorted by, so that
+    # Parquet min/max statistics make range filters on it selective.
+    cluster_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -61,12 +64,14 @@ TABLES: dict[str, TableSpec] = {
             _struct(("p2_id", S), ("p1_id", S), ("emp_id", S), ("admt_date", TS),
                     ("room_no", I), ("duration", I)),
             key=("p2_id",),
+            cluster_by="admt_date",
         ),
         TableSpec("attends", _struct(("doc_id", S), ("p2_id", S))),
         TableSpec(
             "record_info",
             _struct(("record_no", L), ("rdate", TS), ("appt", TS), ("descp", S), ("p1_id", S)),
             key=("record_no",),
+            cluster_by="rdate",
         ),
         TableSpec("treatment", _struct(("tcode", S), ("tname", S), ("duration", I)),
                   key=("tcode",)),
@@ -88,6 +93,7 @@ TABLES: dict[str, TableSpec] = {
             key=("tran_id",),
             widths={"tran_id": 8, "amt_due": 20, "cashamt": 20, "insid": 10,
                     "coverage": 20, "insamt": 20, "p1_id": 4},
+            cluster_by="paydate",
         ),
         # A receptionist recording a bill: both columns NOT NULL, together the key.
         TableSpec(

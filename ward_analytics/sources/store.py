@@ -49,12 +49,23 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def table_create(df: DataFrame, spec: TableSpec, path: str) -> None:
     """Store a new table under its declared schema; an existing target is refused."""
-    conform(df, spec).write.mode("errorifexists").parquet(path)
+    clustered(conform(df, spec), spec).write.mode("errorifexists").parquet(path)
+
+
+def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows range-partitioned and sorted by the table's clustering column, if it has one.
+
+    Only the order of rows changes.  Each output file then covers a narrow
+    range of that column, so range filters skip whole files and row groups.
+    """
+    if not spec.cluster_by:
+        return df
+    return df.repartitionByRange(spec.cluster_by).sortWithinPartitions(spec.cluster_by)
 
 
 def table_replace(df: DataFrame, spec: TableSpec, path: str) -> None:
     """Store a table in place of the one at ``path``; the old rows are gone."""
-    conform(df, spec).write.mode("overwrite").parquet(path)
+    clustered(conform(df, spec), spec).write.mode("overwrite").parquet(path)
 
 
 def table_append(df: DataFrame, spec: TableSpec, path: str) -> None:
