@@ -64,3 +64,12 @@ def test_patient_segments(spark):
     seg = models.patient_segments(h, k=4)
     assert seg.select("segment").distinct().count() == 4
     assert seg.count() == seg.select("patient").distinct().count()
+
+
+def test_models_store_results(spark, tmp_dir):
+    h = Hospital(spark, f"{data_root()}/sf0.001")
+    fitted = models.stay_duration_model(h, model_dir=f"{tmp_dir}/stay")
+    assert spark.read.parquet(f"{tmp_dir}/stay/predictions").count() == fitted.predictions.count()
+    assert spark.read.parquet(f"{tmp_dir}/stay/metrics").count() == 1
+    seg = models.patient_segments(h, k=3, out_dir=f"{tmp_dir}/seg")
+    assert seg.count() == models.patient_profiles(h).count()

@@ -361,4 +361,5 @@ def stay_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.patient_segments(_h(spark, data_dir))
+    return models.patient_segments(_h(spark, data_dir),
+                                   out_dir=new_run_dir(spark, "patient_segments"))

@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +85,13 @@ def stay_duration_model(h: Hospital, model_dir: str | None = None, num_trees: in
 
     Returns the fitted model, predictions (p2_id, predicted_duration >= 0, one
     row per distinct p2_id) and metrics (test MAE beside the MAE of predicting
-    the training mean).  With ``model_dir`` the model and metrics are stored.
+    the training mean).  With ``model_dir`` the model, metrics and predictions
+    are stored there and the returned frames read the stored results.
     """
     feats = admission_features(h).withColumn("train", in_training_split(F.col("p2_id")))
+    if model_dir:
+        # Features feed training, testing and scoring; keep them for this run only.
+        feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = (feats.where(F.col("duration").isNotNull())
                 .withColumn("log_duration", F.log1p("duration")))
     train = labelled.where("train")
@@ -108,8 +113,14 @@ def stay_duration_model(h: Hospital, model_dir: str | None = None, num_trees: in
     predictions = (model.transform(feats).groupBy("p2_id")
                    .agg(F.avg(stay).alias("predicted_duration")))
     if model_dir:
-        model.write().overwrite().save(f"{model_dir.rstrip('/')}/model")
-        metrics.write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/metrics")
+        root = model_dir.rstrip("/")
+        model.write().overwrite().save(f"{root}/model")
+        metrics.write.mode("overwrite").parquet(f"{root}/metrics")
+        predictions.write.mode("overwrite").parquet(f"{root}/predictions")
+        feats.unpersist()
+        spark = feats.sparkSession
+        metrics = spark.read.parquet(f"{root}/metrics")
+        predictions = spark.read.parquet(f"{root}/predictions")
     return StayModel(model, predictions, metrics)
 
 
@@ -136,14 +147,20 @@ def patient_profiles(h: Hospital) -> DataFrame:
         F.coalesce("total_due", F.lit(0.0)).alias("total_due"))
 
 
-def patient_segments(h: Hospital, k: int = 5, seed: int = 3) -> DataFrame:
+def patient_segments(h: Hospital, k: int = 5, seed: int = 3, out_dir: str | None = None,
+                     ) -> DataFrame:
     """Cluster patients into ``k`` segments by visits, reasons, admissions, stay and spend.
 
     Counts and amounts are log-scaled and all features standardized before
     k-means, so the walk-in account and other heavy users do not set the scale.
-    Output: patient, segment, and the profile columns.
+    Output: patient, segment, and the profile columns.  With ``out_dir`` the
+    profiles are kept in memory or on local disk while the scaler and k-means
+    pass over them, the model and segments are stored there, and the stored
+    segments are returned.
     """
     profiles = patient_profiles(h)
+    if out_dir:
+        profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
     feats = profiles.select(
         "*",
         F.log1p("n_visits").alias("log_visits"), F.log1p("n_reasons").alias("log_reasons"),
@@ -155,5 +172,12 @@ def patient_segments(h: Hospital, k: int = 5, seed: int = 3) -> DataFrame:
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
     ])
     model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    segments = model.transform(feats).select(
         "patient", "segment", "n_visits", "n_reasons", "n_admissions", "mean_stay", "total_due")
+    if not out_dir:
+        return segments
+    root = out_dir.rstrip("/")
+    model.write().overwrite().save(f"{root}/model")
+    segments.write.mode("overwrite").parquet(f"{root}/segments")
+    profiles.unpersist()
+    return feats.sparkSession.read.parquet(f"{root}/segments")
