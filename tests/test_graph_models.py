@@ -73,3 +73,20 @@ def test_models_store_results(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/stay/metrics").count() == 1
     seg = models.patient_segments(h, k=3, out_dir=f"{tmp_dir}/seg")
     assert seg.count() == models.patient_profiles(h).count()
+
+
+def test_segments_explain_most_of_the_variance(spark):
+    h = Hospital(spark, f"{data_root()}/sf0.01")
+    seg = models.patient_segments(h, k=5)
+    feats = seg.select(
+        "segment", F.log1p("n_visits").alias("a"), F.log1p("n_reasons").alias("b"),
+        F.log1p("n_admissions").alias("c"), F.log1p(F.greatest("total_due", F.lit(0.0))).alias("d"),
+        F.col("mean_stay").alias("e"))
+    cols = ["a", "b", "c", "d", "e"]
+    stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev(c).alias(f"s_{c}") for c in cols]).first()
+    z = feats.select("segment", *[((F.col(c) - stats[f"m_{c}"]) / stats[f"s_{c}"]).alias(c) for c in cols])
+    total = z.agg(sum(F.sum(F.col(c) * F.col(c)) for c in cols)).first()[0]
+    centred = z.groupBy("segment").agg(*[F.avg(c).alias(f"c_{c}") for c in cols])
+    within = (z.join(centred, "segment")
+              .agg(sum(F.sum((F.col(c) - F.col(f"c_{c}")) ** 2) for c in cols)).first()[0])
+    assert within < 0.5 * total

@@ -55,7 +55,10 @@ def check_length(df: DataFrame, widths: Mapping[str, int], table_name: str) -> D
                                          F.col(c).alias("value")))
         for c, w in widths.items()
     ])
-    return (df.select(F.explode(flagged).alias("v")).where(F.col("v").isNotNull())
+    any_wide = F.lit(False)
+    for c, w in widths.items():
+        any_wide = any_wide | F.coalesce(_too_wide(c, w), F.lit(False))
+    return (df.where(any_wide).select(F.explode(flagged).alias("v")).where(F.col("v").isNotNull())
             .groupBy(F.lit(table_name).alias("table_name"), "v.column_name", "v.value")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 

@@ -59,7 +59,10 @@ def invalid_money_values(h: Hospital) -> DataFrame:
                                             F.col(c).alias("value")))
         for c in MONEY_COLUMNS
     ])
-    return (h.payment.select("tran_id", F.explode(flagged).alias("v"))
+    any_bad = F.lit(False)
+    for c in MONEY_COLUMNS:
+        any_bad = any_bad | F.coalesce(~is_money(F.col(c)), F.lit(False))
+    return (h.payment.where(any_bad).select("tran_id", F.explode(flagged).alias("v"))
             .where(F.col("v").isNotNull())
             .select("tran_id", "v.column_name", "v.value"))
 
