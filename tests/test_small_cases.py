@@ -273,3 +273,25 @@ def test_readmissions_boundary(spark):
     h = from_frames(spark, {"class2_patient": _rows(spark, "class2_patient", adm)})
     got = {(r.year, r.month): (r.n_admissions, r.n_readmitted) for r in summaries.readmissions_by_month(h).collect()}
     assert got == {(2020, 1): (2, 1), (2020, 2): (2, 0), (2020, 3): (1, 0)}
+
+
+def test_optional_readings(spark):
+    visits = [(1, None, None, "flu", "P1"), (2, None, None, "flu", "P2")]
+    treating = [("P1", "T2", "M2"), ("P2", "T1", "M1"), ("P2", "T1", "M3")]
+    pharmacy = [("M1", "b", 1, None), ("M2", "c", 1, None), ("M3", "a", 1, None)]
+    treatment = [("T1", "one", 1), ("T2", "two", 2)]
+    bills = [("1", _ts("2017-05-01 00:00:00"), "5", 0, 1, "1.50", "100", None, "3.5", "P1"),
+             ("2", _ts("2017-05-02 00:00:00"), "5", 0, 1, "1.25", "100", None, "3.75", "P1")]
+    h = from_frames(spark, {"record_info": _rows(spark, "record_info", visits),
+                            "treating": _rows(spark, "treating", treating),
+                            "pharmacy": _rows(spark, "pharmacy", pharmacy),
+                            "treatment": _rows(spark, "treatment", treatment),
+                            "payment": _rows(spark, "payment", bills),
+                            "insurance": _rows(spark, "insurance", [("100", "ACME")])})
+    assert sorted(r.tcode for r in views.top_reason_treatment(h, limit=None).collect()) == ["T1", "T2"]
+    assert views.top_reason_treatment(h).first().tcode == "T1"
+    assert sorted(r.mname for r in reports.top_treatment_medicine(h, limit=None).collect()) == ["a", "b"]
+    assert reports.top_treatment_medicine(h).first().mname == "a"
+    assert reports.insurance_only_payments(h).first().n_payments == 2
+    assert reports.insurance_only_payments(h, distinct_patients=True).first().n_payments == 1
+    assert reports.monthly_billing(h, 2017, amount="cashamt").first().total_amount == Decimal("2.75")
