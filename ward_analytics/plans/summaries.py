@@ -160,9 +160,12 @@ def return_visits_by_reason(h: Hospital, window_days: int = 30) -> DataFrame:
                 & (F.timestamp_diff("MICROSECOND", F.col("rdate"), F.col("next_visit"))
                    <= limit_micros))
     marked = visits.join(nxt, (F.col("p1_id") == F.col("xp")) & (F.col("rdate") == F.col("xr")))
-    return (marked.groupBy(fold_text(F.col("descp")).alias("reason"))
-            .agg(F.count(F.lit(1)).alias("n_visits"),
-                 F.count(F.when(returned, 1)).alias("n_returned"))
+    # Counted per reason as stored first, so the text folding runs once per
+    # distinct reason rather than once per visit.
+    per_text = marked.groupBy("descp").agg(F.count(F.lit(1)).alias("n"),
+                                            F.count(F.when(returned, 1)).alias("r"))
+    return (per_text.groupBy(fold_text(F.col("descp")).alias("reason"))
+            .agg(F.sum("n").alias("n_visits"), F.sum("r").alias("n_returned"))
             .withColumn("return_rate", F.col("n_returned") / F.col("n_visits")))
 
 
@@ -265,9 +268,14 @@ def dedupe_visits(h: Hospital) -> DataFrame:
 
 
 def visit_reason_counts_normalized(h: Hospital) -> DataFrame:
-    """Visit rows per folded reason (case and white space folded); null reason kept."""
-    return (h.record_info.groupBy(fold_text(F.col("descp")).alias("reason"))
-            .agg(F.count(F.lit(1)).alias("n_visits")))
+    """Visit rows per folded reason (case and white space folded); null reason kept.
+
+    Rows are counted per reason as stored first, so the folding runs once per
+    distinct text.
+    """
+    per_text = h.record_info.groupBy("descp").agg(F.count(F.lit(1)).alias("n"))
+    return (per_text.groupBy(fold_text(F.col("descp")).alias("reason"))
+            .agg(F.sum("n").alias("n_visits")))
 
 
 def staff_patients(h: Hospital) -> DataFrame:
