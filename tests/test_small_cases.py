@@ -5,7 +5,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ward_analytics.plans import reports, summaries, views
 from ward_analytics.schema import TABLES
