@@ -57,7 +57,7 @@ def report_queries(h: Hospital, as_of: str | datetime = DEFAULT_AS_OF, year: int
 
 def hospital_reports_batch(spark: SparkSession, h: Hospital, out_dir: str,
                            as_of: str | datetime = DEFAULT_AS_OF, year: int = 2017,
-                           parallelism: int = 4) -> DataFrame:
+                           parallelism: int = 8) -> DataFrame:
     """Store every view and report in ``out_dir/<name>``, register each as a view.
 
     A rerun after a stop redoes only the queries whose result is not committed.

@@ -184,7 +184,7 @@ def delete_bills(spark: SparkSession, h: Hospital, deleted: DataFrame, deleted_c
     return table_scan(spark, f"{out_dir}/payment", TABLES["payment"].schema)
 
 
-def run_queries(spark: SparkSession, queries: dict, out_dir: str, parallelism: int = 4,
+def run_queries(spark: SparkSession, queries: dict, out_dir: str, parallelism: int = 8,
                 ) -> DataFrame:
     """Store the result of each named query in ``out_dir/<name>`` and register it as a view.
 
