@@ -26,3 +26,16 @@ def test_shared_dir_comes_from_the_session(spark):
     assert configured in shared_dir(spark)
     a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert a != b and a.startswith(shared_dir(spark).rstrip("/"))
+
+
+def test_register_hospital_for_sql(spark):
+    from ward_analytics.plans import views
+    from ward_analytics.plans.catalog import register_hospital
+    from ward_analytics.sources.hospital import Hospital
+
+    h = Hospital(spark, f"{data_root()}/sf0.01")
+    names = register_hospital(h)
+    assert {"payment", "doctor", "person_contact", "top_doctors"} <= set(names)
+    assert spark.sql("SELECT count(*) FROM top_doctors").first()[0] == views.top_doctors(h).count()
+    joined = spark.sql("SELECT count(*) FROM doctor d JOIN person_contact c ON c.id = d.id").first()[0]
+    assert joined >= 0
