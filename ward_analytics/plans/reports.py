@@ -68,6 +68,7 @@ def staff_admitted_early(h: Hospital, months: int = 3, variant: str = "a",
 
 
 def staff_admitted_early_b(h: Hospital, months: int = 3, lower: float | None = None) -> DataFrame:
+    """Second version: admissions matched by the admitted patient's employee id."""
     return staff_admitted_early(h, months, variant="b", lower=lower)
 
 

@@ -76,6 +76,7 @@ def top_treatment_bills(h: Hospital, variant: str = "a") -> DataFrame:
 
 
 def top_treatment_bills_b(h: Hospital) -> DataFrame:
+    """Second version: the top treatment ranked by all its treating rows; amount named payamt."""
     return top_treatment_bills(h, variant="b")
 
 
@@ -139,6 +140,7 @@ def potential_patient_ages(h: Hospital, as_of: str | datetime = DEFAULT_AS_OF,
 
 def potential_patient_ages_b(h: Hospital, as_of: str | datetime = DEFAULT_AS_OF,
                              visits_over: int = 3) -> DataFrame:
+    """Name and whole-year age of never-admitted potential patients, one row per phone."""
     return potential_patient_ages(h, as_of, visits_over, variant="b")
 
 
