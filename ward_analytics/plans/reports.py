@@ -279,12 +279,13 @@ def monthly_billing(h: Hospital, year: int = 2017, amount: str = "amt_due") -> D
 def single_visit_doctors(h: Hospital) -> DataFrame:
     """fname, lname of the doctors of never-admitted patients with exactly one visit.
 
-    One row per (outpatient row, doctor person row); repeats kept.  A doctor
-    with very many such patients is spread over salted partitions.
+    One row per (outpatient row, doctor person row); repeats kept.  Visits are
+    counted per patient before the ``NOT IN`` anti join, and a doctor with very
+    many such patients is spread over salted partitions.
     """
-    kept = not_in(h.record_info, "p1_id", h.class2_patient, "p2_id")
-    once = group_having(kept, ["p1_id"], "record_no", lambda n: n == 1).withColumnRenamed(
-        "p1_id", "once")
+    counts = h.record_info.groupBy("p1_id").agg(F.count("record_no").alias("n"))
+    once = (not_in(counts, "p1_id", h.class2_patient, "p2_id")
+            .where(F.col("n") == 1).select(F.col("p1_id").alias("once")))
     patients = semi(h.class1_patient, once, F.col("p1_id") == F.col("once")).select("doc_id")
     p = h.person.select("id", "fname", "lname")
     return split_hot_join(patients, "doc_id", p, "id").select("fname", "lname")

@@ -98,10 +98,14 @@ def potential_patient_ids(h: Hospital, visits_over: int = 3) -> DataFrame:
 
 
 def potential_patient_ids_b(h: Hospital, visits_over: int = 3) -> DataFrame:
-    """Never-admitted (SQL ``NOT IN`` over admitted ids) patients with more visits: pid."""
-    kept = not_in(h.record_info, "p1_id", h.class2_patient, "p2_id")
-    return (group_having(kept, ["p1_id"], "record_no", lambda n: n > visits_over)
-            .select(F.col("p1_id").alias("pid")))
+    """Never-admitted (SQL ``NOT IN`` over admitted ids) patients with more visits: pid.
+
+    The ``NOT IN`` test depends only on the patient id, so visits are counted
+    per patient first and the anti join sees one row per patient.
+    """
+    counts = h.record_info.groupBy("p1_id").agg(F.count("record_no").alias("n"))
+    kept = not_in(counts, "p1_id", h.class2_patient, "p2_id")
+    return kept.where(F.col("n") > visits_over).select(F.col("p1_id").alias("pid"))
 
 
 def _people_with_phones(ids: DataFrame, id_col: str, h: Hospital, out_id: str) -> DataFrame:
