@@ -86,3 +86,14 @@ def test_sort_rows_puts_nulls_last(spark):
     df = spark.createDataFrame([(None,), ("b",), ("a",)], "k string")
     assert [r.k for r in sort_rows(df, "k").collect()] == ["a", "b", None]
     assert [r.k for r in first_rows(df, [F.col("k").asc_nulls_last()], 2).collect()] == ["a", "b"]
+
+
+def test_join_time_bound(spark):
+    from ward_analytics.operators.relational import join_time_bound
+    left = spark.createDataFrame([(1, 0), (1, 5), (2, 3)], "k int, t int")
+    right = spark.createDataFrame([(1, 3), (2, 10)], "rk int, rt int")
+    gap = F.col("rt") - F.col("t")
+    keys = F.col("k") == F.col("rk")
+    assert join_time_bound(left, right, keys, gap, 3).count() == 2            # gaps 3 and -2
+    assert join_time_bound(left, right, keys, gap, 3, lower=0).count() == 1
+    assert join_time_bound(left, right, keys, gap, 3, strict_upper=True).count() == 1

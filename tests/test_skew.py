@@ -36,3 +36,16 @@ def test_split_join_on_visits_with_forced_hot_patient(spark):
     split = split_hot_join(r, "p1_id", c, "adm_p1", extra, buckets=8, hot=hot)
     plain = r.join(c, (F.col("p1_id") == F.col("adm_p1")) & extra)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_split_filter_join_equals_plain_semi_and_anti(spark):
+    from ward_analytics.operators.skew import split_hot_filter_join
+    # Made-up keys: "hot" holds most rows and is present on the right, "warm" is hot and absent.
+    left = spark.createDataFrame([(i, ["hot", "warm", "a", "b", None][i % 5] if i % 7 else "hot")
+                                  for i in range(400)], "id int, k string")
+    right = spark.createDataFrame([("hot",), ("a",), (None,)], "rk string")
+    for how in ("left_semi", "left_anti"):
+        plain = left.join(right, F.col("k") == F.col("rk"), how)
+        split = split_hot_filter_join(left, "k", right, "rk", how, share=0.15, min_rows=10,
+                                      sample_fraction=1.0)
+        assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))

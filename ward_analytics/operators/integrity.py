@@ -13,6 +13,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ward_analytics.operators.skew import split_hot_filter_join
+
 
 def _any_null(cols: Iterable[str]) -> Column:
     cond = F.lit(False)
@@ -33,10 +35,14 @@ def check_primary_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key; null references pass."""
+    """Child rows whose non-null reference matches no parent key; null references pass.
+
+    Rows of very frequent references are filtered without a shuffle
+    (:func:`~ward_analytics.operators.skew.split_hot_filter_join`).
+    """
     keys = parent.select(F.col(key).alias("_parent_key"))
-    return child.where(F.col(fk).isNotNull()).join(
-        keys, F.col(fk) == F.col("_parent_key"), "left_anti")
+    return split_hot_filter_join(child.where(F.col(fk).isNotNull()), fk, keys, "_parent_key",
+                                 "left_anti")
 
 
 def _too_wide(col: str, width: int) -> Column:
@@ -93,8 +99,16 @@ def count_key_violations(table_name: str, df: DataFrame, cols: Sequence[str]) ->
 
 def count_fk_violations(table_name: str, child: DataFrame, fk: str, parent: DataFrame,
                         key: str) -> DataFrame:
-    bad = check_foreign_key(child.select(fk), fk, parent, key)
-    return bad.agg(F.count(F.lit(1)).alias("n_violations")).select(
+    """Rows with a non-null reference matching no parent key.
+
+    References are counted per value first (map-side partial aggregation), so
+    the anti join sees one row per distinct reference.
+    """
+    per_value = (child.where(F.col(fk).isNotNull()).groupBy(fk)
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    keys = parent.select(F.col(key).alias("_parent_key"))
+    bad = per_value.join(keys, F.col(fk) == F.col("_parent_key"), "left_anti")
+    return bad.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_violations")).select(
         F.lit(table_name).alias("table_name"), F.lit("foreign_key").alias("check_name"),
         F.lit(fk).alias("column_names"), "n_violations")
 

@@ -64,3 +64,31 @@ def split_hot_join(big: DataFrame, big_key: str, small: DataFrame, small_key: st
     warm = (salted.join(copies, cond & (F.col("_salt") == F.col("_salt_s")))
             .drop("_salt", "_salt_s"))
     return cold.unionByName(warm)
+
+
+def split_hot_filter_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
+                          how: str, hot: list | None = None, **hot_options) -> DataFrame:
+    """``left_semi`` or ``left_anti`` join that never shuffles the rows of hot keys.
+
+    Whether a hot key matches depends only on the key, so its membership on
+    the right side is looked up once (at most ``max_hot_keys`` values) and the
+    hot rows are filtered where they are read; the other keys join as usual.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError("how must be left_semi or left_anti")
+    if hot is None:
+        hot = hot_keys(left, left_key, **hot_options)
+    cond = F.col(left_key) == F.col(right_key)
+    if not hot:
+        return left.join(right, cond, how)
+    hot_values = F.array(*[F.lit(v) for v in hot])
+    present = [r[0] for r in right.where(F.array_contains(hot_values, F.col(right_key)))
+               .select(right_key).distinct().collect()]
+    left_hot = F.array_contains(hot_values, F.col(left_key))
+    cold = left.where(~left_hot | F.col(left_key).isNull()).join(
+        right.where(~F.array_contains(hot_values, F.col(right_key))
+                    | F.col(right_key).isNull()), cond, how)
+    matched = F.array_contains(F.array(*[F.lit(v) for v in present]), F.col(left_key)) \
+        if present else F.lit(False)
+    warm = left.where(left_hot & (matched if how == "left_semi" else ~matched))
+    return cold.unionByName(warm)

@@ -30,7 +30,6 @@ from ward_analytics.functions.dates import (
 from ward_analytics.functions.money import MONEY_TYPE, parse_money
 from ward_analytics.operators.relational import (
     group_having,
-    join_time_bound,
     most_frequent,
     not_in,
     nothing,
@@ -57,14 +56,17 @@ def staff_admitted_early(h: Hospital, months: int = 3, variant: str = "a",
     gap from below (``lower=0``: only on or after the start).  Variant ``b``
     matches the admission by the patient's employee id instead of the admitted id.
     """
-    e = h.employee.select("id", "startdate")
-    p = h.person.select(F.col("id").alias("pid"), "fname", "lname")
+    # Staff with their names first (both keyed by the unique person id); the
+    # admissions, where repeated rows of one patient can pile up, join last
+    # through the hot-key split join.
+    staff = (h.employee.select("id", "startdate")
+             .join(h.person.select(F.col("id").alias("pid"), "fname", "lname"),
+                   F.col("pid") == F.col("id")))
     c = h.class2_patient.select(F.col("emp_id" if variant == "b" else "p2_id").alias("adm_id"),
                                 "admt_date")
     gap = month_gap(F.col("admt_date"), F.col("startdate"))
-    return (join_time_bound(e, c, F.col("adm_id") == F.col("id"), gap, months, lower)
-            .join(p, F.col("pid") == F.col("id"))
-            .select("fname", "lname"))
+    within = gap <= months if lower is None else (gap <= months) & (gap >= lower)
+    return split_hot_join(c, "adm_id", staff, "id", within).select("fname", "lname")
 
 
 def staff_admitted_early_b(h: Hospital, months: int = 3, lower: float | None = None) -> DataFrame:
