@@ -153,7 +153,10 @@ def return_visits_by_reason(h: Hospital, window_days: int = 30) -> DataFrame:
     """
     visits = (h.record_info.distinct()
               .where(F.col("p1_id").isNotNull() & F.col("rdate").isNotNull()))
-    nxt = next_later_instant(visits, "p1_id", "rdate", "next_visit").select(
+    # The (patient, time) pairs are the same with or without removing copies,
+    # so the next-visit search reads two columns of the raw table instead of
+    # repeating the full-row distinct.
+    nxt = next_later_instant(h.record_info, "p1_id", "rdate", "next_visit").select(
         F.col("p1_id").alias("xp"), F.col("rdate").alias("xr"), "next_visit")
     limit_micros = window_days * 86400 * 1_000_000
     returned = (F.col("next_visit").isNotNull()
@@ -364,7 +367,7 @@ def readmissions_by_month(h: Hospital, window_days: int = 30) -> DataFrame:
     """
     adm = (h.class2_patient.distinct()
            .where(F.col("p2_id").isNotNull() & F.col("admt_date").isNotNull()))
-    nxt = next_later_instant(adm, "p2_id", "admt_date", "next_admission").select(
+    nxt = next_later_instant(h.class2_patient, "p2_id", "admt_date", "next_admission").select(
         F.col("p2_id").alias("np"), F.col("admt_date").alias("na"), "next_admission")
     discharge = F.timestamp_add("DAY", F.col("duration"), F.col("admt_date"))
     readmitted = (F.col("next_admission").isNotNull() & F.col("duration").isNotNull()
