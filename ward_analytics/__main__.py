@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 import sys
 
 from ward_analytics import jobs
@@ -21,6 +22,19 @@ def job_names() -> list[str]:
                   if f.__module__ == jobs.__name__ and not n.startswith("_"))
 
 
+def describe(name: str) -> str:
+    """First sentence of the docstring of the plan function a job calls."""
+    source = inspect.getsource(getattr(jobs, name))
+    match = re.search(r"\b(views|reports|checks|summaries|approx|maintenance|batch|network|models)"
+                      r"\.(\w+)\(", source)
+    if not match:
+        return ""
+    module = getattr(jobs, match.group(1), None)
+    target = getattr(module, match.group(2), None) if module else None
+    doc = inspect.getdoc(target) or ""
+    return " ".join(doc.split("\n\n")[0].split()).replace("``", "`")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ward_analytics")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -34,8 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in job_names():
-            doc = (inspect.getdoc(getattr(jobs, name)) or "").split("\n")[0]
-            print(f"{name}{'  ' + doc if doc else ''}")
+            doc = describe(name)
+            print(f"{name:36s} {doc}".rstrip())
         return 0
     from ward_analytics.session import build_session
     spark = build_session(args.master)
