@@ -3,12 +3,12 @@
 The alternating large-star / small-star algorithm (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014) rewrites the edge set until every
 vertex points at the smallest vertex of its component.  Each step is a grouped
-minimum per vertex (map-side partial aggregation, so a high-degree vertex
-is reduced before the shuffle) and an equi-join back to the edges; no step
-gathers a component or neighbourhood into one task.  The edge set is
-checkpointed to the session's checkpoint folder each round, which cuts the
-lineage of the iteration and lets a lost executor's work be recomputed from
-the last round only.
+minimum per vertex (partially aggregated before the shuffle) and an equi-join
+back to the edges.  A component that grows into one star puts most edges on a
+single join key; the minima are therefore stored before the join, so that both
+of its sides are plain shuffles and adaptive execution can split that key.  The
+edge set is stored each round as well, which cuts the lineage and lets a lost
+executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -16,35 +16,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ward_analytics.session import shared_dir
+from ward_analytics.session import stored
+
+JOB = "connected_components"
+
+
+def _with_minimum(e: DataFrame) -> DataFrame:
+    """Edges (u, v) with m, the smallest of u and its neighbours."""
+    minima = stored(e.groupBy("u").agg(F.min("v").alias("m"))
+                    .select("u", F.least("m", "u").alias("m")), JOB)
+    return e.join(minima, "u")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        F.col("u").alias("mu"), F.least(F.col("m"), F.col("u")).alias("m"))
-    return (both.join(m, F.col("u") == F.col("mu")).where(F.col("v") > F.col("u"))
+    return (_with_minimum(both).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Edges point from the larger to the smaller vertex.
-    directed = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    m = directed.groupBy("u").agg(F.min("v").alias("m")).select(
-        F.col("u").alias("mu"), F.least(F.col("m"), F.col("u")).alias("m"))
-    neighbours = (directed.join(m, F.col("u") == F.col("mu"))
-                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
-    own = m.select(F.col("mu").alias("u"), F.col("m").alias("v"))
-    return neighbours.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+    near = _with_minimum(e)
+    own = e.groupBy("u").agg(F.min("v").alias("v"))
+    return (near.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(own)
+            .where(F.col("u") != F.col("v")).distinct())
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal: one full outer join, stopped at
-    the first edge found on one side only."""
-    diff = (a.withColumn("_in_a", F.lit(True)).join(b.withColumn("_in_b", F.lit(True)),
-                                                    ["u", "v"], "full_outer")
-            .where(F.col("_in_a").isNull() | F.col("_in_b").isNull()))
-    return diff.isEmpty()
+def _fingerprint(e: DataFrame) -> tuple:
+    """Size and order-free hash sums of an edge set, to see whether a round changed it."""
+    h = F.xxhash64("u", "v")
+    return tuple(e.agg(F.count("*"), F.sum(h.bitwiseAND(0xFFFFFFFF)),
+                       F.sum(F.shiftrightunsigned(h, 32))).first())
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200,
@@ -54,20 +56,22 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Vertex ids compare in the column's natural order (binary for strings).
     Edges with a null end are ignored.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
     ends = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull())
+    ends = stored(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                  .distinct(), JOB)
     vertices = ends.select(F.col("u").alias("id")).unionByName(
         ends.select(F.col("v").alias("id"))).distinct()
-    e = ends.where(F.col("u") != F.col("v")).select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    e = ends.where(F.col("u") != F.col("v"))
+    before = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        unchanged = _same_edges(e, nxt)
-        e = nxt
-        if unchanged:
+        if not before[0]:
+            break
+        e = stored(_small_star(stored(_large_star(e), JOB)), JOB)
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parent = e.select(F.col("u").alias("child"), F.col("v").alias("root"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed join partitions (the hot
@@ -70,3 +70,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder below the shared folder for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/ward_analytics/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Later uses read the table instead of repeating the work, a lost executor loses
+    none of it, and a join with it shuffles both sides plainly, so that adaptive
+    execution can split a hot key.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
