@@ -1,0 +1,3 @@
+from tests.conftest import spark, tmp_dir  # shared fixtures
+
+__all__ = ["spark", "tmp_dir"]
