@@ -13,6 +13,7 @@ is made after white space or before an apostrophe.
 from __future__ import annotations
 
 import json
+import os
 import re
 from itertools import chain
 
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ward_analytics.llm.texts import per_text
+from ward_analytics.llm.texts import SLICE, per_text
 
 #: Fragments kept per task; when full, the memory starts anew.
-MEMORY = 200_000
+MEMORY = 120_000
 #: White space outside ASCII: texts with it are cut after ASCII characters only.
 _WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 
@@ -58,6 +59,7 @@ class Encoder:
     """Encodes whole texts as the tokenizer file's own library does, without added start or end."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         ordinary, added = token_bytes(tokenizer_json)
@@ -126,7 +128,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", into: str
 
     def run(batches):
         of = table.__getitem__
-        for b in batches:
+        for b in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             texts = [b"".join(map(of, x.as_py() or ())).decode("utf-8", "replace")
                      for x in b.column(ids)]
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), pa.array(texts, pa.string())],

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+#: Texts whose results a task holds at once.
+SLICE = 500
 #: The same words as a regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -37,9 +39,9 @@ def per_text(docs: DataFrame, key: str, text: str, fields: list[StructField],
 
     def run(batches):
         of = make()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             rows = [of(x.as_py()) for x in batch.column(1)]
-            found = zip(*rows) if rows else ([] for _ in fields)
+            found = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(arrow.field(0).type),
                  *(pa.array(c, type=arrow.field(i + 1).type) for i, c in enumerate(found))],
