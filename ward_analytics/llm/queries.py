@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ward_analytics.llm import bpe, mixture, secrets, simhash, toxicity
+from ward_analytics.llm import bpe, mixture, multiset, secrets, simhash, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -55,3 +55,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that a mix of all sources takes, and when in training it comes."""
     sized = table(spark, data_dir, "documents").select("doc_id", "source", mixture.word_count("text").alias("size"))
     return mixture.mix(sized).select("doc.doc_id", "doc.source", "doc.size", "source_size", "target", "taken", "positions")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how near they are."""
+    return multiset.edited_likeness(table(spark, data_dir, "documents"))
