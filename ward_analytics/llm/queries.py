@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ward_analytics.llm import bpe, mixture, multiset, secrets, simhash, toxicity
+from ward_analytics.llm import bpe, context_mixing, mixture, multiset, secrets, simhash, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -60,3 +60,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how near they are."""
     return multiset.edited_likeness(table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by context mixing and by word counts."""
+    docs = table(spark, data_dir, "documents")
+    return context_mixing.score(docs, ~held_out(5)).withColumn("held_out", held_out(5))
