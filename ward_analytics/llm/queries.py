@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ward_analytics.llm import bpe, context_mixing, mixture, multiset, secrets, simhash, toxicity
+from ward_analytics.llm import bpe, context_mixing, impact_index, mixture, multiset, secrets, simhash, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -66,3 +66,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document by context mixing and by word counts."""
     docs = table(spark, data_dir, "documents")
     return context_mixing.score(docs, ~held_out(5)).withColumn("held_out", held_out(5))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products for every fiftieth embedding, against all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return impact_index.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
