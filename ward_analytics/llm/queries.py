@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ward_analytics.llm import bpe, context_mixing, impact_index, mixture, multiset, secrets, simhash, toxicity
+from ward_analytics.llm import bpe, context_mixing, impact_index, mixture, multiset, passages, secrets, simhash, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth embedding, against all others."""
     vectors = table(spark, data_dir, "embeddings")
     return impact_index.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of every document that also stand in another one."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
