@@ -4,8 +4,7 @@ Every table is read with an explicit ``StructType`` so that no job depends on
 schema inference.  Person ids (``P<digits>``) are text in every column that
 holds one; money stays text as delivered and is parsed only where it is summed.
 
-``not_null``, ``key`` and ``widths`` record the constraints the hospital database
-declares for bills and their recordings.  Parquet cannot enforce them, so
+``not_null``, ``key`` and ``widths`` record the constraints declared for bills and their recordings.  Parquet cannot enforce them, so
 :mod:`ward_analytics.operators.integrity` checks them as distributed jobs.
 """
 

@@ -2,9 +2,8 @@
 
 :class:`Hospital` is the bundle of lazily read tables every plan takes.  Each
 table is a plain ``spark.read`` of Parquet under its declared schema, so column
-pruning and filter pushdown reach the scan.  The three relations the hospital
-database keeps as separate tables (``doctor``, ``receptionist``, ``person_contact``) are
-derived views over ``employee`` and ``person``.
+pruning and filter pushdown reach the scan.  The relations ``doctor``,
+``receptionist`` and ``person_contact`` are derived views over ``employee`` and ``person``.
 """
 
 from __future__ import annotations
