@@ -136,3 +136,16 @@ def test_reports_batch_stores_registers_and_resumes(spark, tmp_dir):
     before = os.path.getmtime(marker)
     again = _counts(hospital_reports_batch(spark, h, f"{tmp_dir}/r"))
     assert again == counts and os.path.getmtime(marker) == before
+
+
+def test_dates_without_a_time_convert_to_midnight(spark):
+    from datetime import datetime
+
+    from pyspark.sql import types as T
+
+    from ward_analytics.sources.store import convert_text
+
+    df = spark.createDataFrame([("2018-08-10",), ("2018-13-10",), ("2018-08-10 07:05:00",), (None,)], "t string")
+    got = df.select(*convert_text(df.t, T.TimestampNTZType())).collect()
+    assert [tuple(r) for r in got] == [(datetime(2018, 8, 10), False), (None, True),
+                                       (datetime(2018, 8, 10, 7, 5), False), (None, False)]

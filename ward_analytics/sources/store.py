@@ -99,13 +99,15 @@ def convert_text(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """Convert delivered text to ``dtype``; returns (value, failed).
 
     ``failed`` is true when non-null text does not convert.  Timestamps are
-    expected as ``yyyy-MM-dd HH:mm:ss`` (fractions allowed), integers as
-    decimal digits.
+    expected as ``yyyy-MM-dd HH:mm:ss`` (fractions allowed) or as a date alone,
+    which means its midnight; integers as decimal digits.
     """
     if isinstance(dtype, T.StringType):
         return text, F.lit(False)
     trimmed = F.trim(text)
     if isinstance(dtype, T.TimestampNTZType):
+        trimmed = F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}$"),
+                         F.concat(trimmed, F.lit(" 00:00:00"))).otherwise(trimmed)
         # Fields are taken from fixed positions; an impossible date or time
         # (month 13, 25 o'clock) gives null instead of an error.
         def part(pos: int, n: int) -> Column:
