@@ -65,19 +65,23 @@ def test_daily_visit_reasons_counts_late_visits(spark, tmp_dir):
                    (datetime(2022, 7, 6), "cough"): 1}
 
 
-def test_idle_doctor_alert_fires_once_after_quiet_period(spark, tmp_dir):
+def test_idle_doctors_with_late_bills_and_without_any(spark, tmp_dir):
     src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     h = from_frames(spark, {
-        "class1_patient": spark.createDataFrame([("P1", "D1"), ("P2", "D2")],
+        "employee": spark.createDataFrame([(f"D{i}", None, "doctor", None, None) for i in range(1, 5)],
+                                          TABLES["employee"].schema),
+        "class1_patient": spark.createDataFrame([("P1", "D1"), ("P2", "D2"), ("P3", "D3")],
                                                 TABLES["class1_patient"].schema)})
     start = datetime(2020, 1, 1)
-    _deliver(spark, [_bill(1, start, p1="P1"), _bill(2, start, p1="P2")], "payment", src)
-    for month in range(1, 9):   # D2's patient keeps being billed; D1's does not
-        _deliver(spark, [_bill(10 + month, start + timedelta(days=30 * month), p1="P2")], "payment", src)
-    got = alerts.run_idle_doctor_alerts(spark, h, src, out, ckpt, quiet_days=152,
-                                        allowed_lateness="1 day", max_files_per_trigger=1).collect()
-    assert [(r.doc_id, r.last_bill) for r in got] == [("D1", start)]
-    assert got[0].alert_at == start + timedelta(days=152)
+    _deliver(spark, [_bill(1, start, p1="P1"), _bill(2, start + timedelta(days=500), p1="P2")], "payment", src)
+    got = alerts.run_idle_doctor_alerts(spark, h, src, out, ckpt).collect()
+    assert {(r.doc_id, r.last_bill, r.alert_at) for r in got} == {
+        ("D1", start, start + timedelta(days=152)), ("D3", None, None), ("D4", None, None)}
+    # 100 and 400 days late: the first ends an alert, the second only dates one
+    _deliver(spark, [_bill(3, start + timedelta(days=400), p1="P1"), _bill(4, start + timedelta(days=100), p1="P3")],
+             "payment", src)
+    got = alerts.run_idle_doctor_alerts(spark, h, src, out, ckpt).collect()
+    assert {(r.doc_id, r.last_bill) for r in got} == {("D3", start + timedelta(days=100)), ("D4", None)}
 
 
 def test_visit_ingest_with_bounded_lateness(spark, tmp_dir):

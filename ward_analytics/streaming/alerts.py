@@ -1,58 +1,23 @@
 """Alert on doctors whose patients have stopped being billed.
 
-Bills stream in; each bill is attributed to the doctors of its patient
-(outpatient assignments and attendances, a static table joined to the
-stream).  Per doctor, the state is the latest bill time seen, and an
-event-time timer is set to that time plus the quiet period.  When the
-watermark (latest bill time minus the allowed lateness) passes the timer with
-no newer bill, the doctor's alert is emitted once; a later bill starts a new
-watch.  State is one row per active doctor.
+Bills stream in.  The state is the latest bill time of every patient, with no limit on how late
+a bill may arrive.  After each batch the latest bill of every doctor's patients
+(outpatient assignments and attendances) is compared with the latest bill time seen at all; a
+doctor is idle when it lies more than the quiet period before, or when there is no such bill.
+A bill that arrives later ends the alert with its batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ward_analytics.functions.dates import event_time
 from ward_analytics.schema import TABLES
 from ward_analytics.sources.hospital import Hospital
 from ward_analytics.streaming.ingest import read_arrivals
 
-ALERT_SCHEMA = "doc_id string, last_bill timestamp_ntz, alert_at timestamp_ntz"
-_EPOCH = datetime(1970, 1, 1)
-
-
-def _micros(ts) -> int:
-    return int((pd.Timestamp(ts).to_pydatetime().replace(tzinfo=None) - _EPOCH)
-               / timedelta(microseconds=1))
-
-
-def _watch(quiet_days: float):
-    quiet_us = int(quiet_days * 86400 * 1_000_000)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-             ) -> Iterator[pd.DataFrame]:
-        (doc_id,) = key
-        if state.hasTimedOut:
-            (last_us,) = state.get
-            state.remove()
-            last = _EPOCH + timedelta(microseconds=last_us)
-            yield pd.DataFrame({"doc_id": [doc_id], "last_bill": [last],
-                                "alert_at": [last + timedelta(microseconds=quiet_us)]})
-            return
-        latest = max(_micros(b["paydate"].max()) for b in batches if len(b))
-        if state.exists:
-            latest = max(latest, state.get[0])
-        state.update((latest,))
-        state.setTimeoutTimestamp((latest + quiet_us) // 1000)
-    return step
+STATUS_SCHEMA = "doc_id string, last_bill timestamp_ntz, alert_at timestamp_ntz, idle boolean, batch long"
 
 
 def doctor_links(h: Hospital) -> DataFrame:
@@ -62,38 +27,49 @@ def doctor_links(h: Hospital) -> DataFrame:
             .where(F.col("doc_id").isNotNull() & F.col("patient").isNotNull()).distinct())
 
 
-def idle_doctor_alerts(bills: DataFrame, links: DataFrame, quiet_days: float = 152,
-                       allowed_lateness: str = "30 days") -> DataFrame:
-    """Alert rows (doc_id, last_bill, alert_at) from a bill stream and static doctor links."""
-    timed = (bills.where(F.col("p1_id").isNotNull() & F.col("paydate").isNotNull())
-             .withColumn("_event", event_time(F.col("paydate")))
-             .withWatermark("_event", allowed_lateness))
-    per_doctor = (timed.join(links, F.col("p1_id") == F.col("patient"))
-                  .select("doc_id", "paydate", "_event"))
-    return per_doctor.groupBy("doc_id").applyInPandasWithState(
-        _watch(quiet_days), ALERT_SCHEMA, "last_us long", "append",
-        GroupStateTimeout.EventTimeTimeout)
+def latest_bills(bills: DataFrame) -> DataFrame:
+    """The latest bill time per patient (``p1_id``, ``last_bill``), also over a stream."""
+    return bills.groupBy("p1_id").agg(F.max("paydate").alias("last_bill"))
+
+
+def doctor_status(h: Hospital, latest: DataFrame, quiet_days: int = 152) -> DataFrame:
+    """Every doctor's latest bill, when the quiet period after it ends, and whether it has ended.
+
+    A doctor without any bill is idle, with null times.
+    """
+    newest = latest.agg(F.max("last_bill")).first()[0]
+    of_doctor = (latest.join(doctor_links(h), F.col("p1_id") == F.col("patient"))
+                 .groupBy("doc_id").agg(F.max("last_bill").alias("last_bill")))
+    alert_at = F.col("last_bill") + F.make_dt_interval(F.lit(quiet_days))
+    return (h.doctor.select(F.col("id").alias("doc_id")).join(of_doctor, "doc_id", "left")
+            .select("doc_id", "last_bill", alert_at.alias("alert_at"),
+                    F.coalesce(alert_at < F.lit(newest).cast("timestamp_ntz"), F.col("last_bill").isNull()).alias("idle")))
 
 
 def start_idle_doctor_alerts(spark: SparkSession, h: Hospital, source_dir: str, out_dir: str,
-                             checkpoint_dir: str, quiet_days: float = 152,
-                             allowed_lateness: str = "30 days",
+                             checkpoint_dir: str, quiet_days: int = 152,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
+    """Start writing every doctor's status after each batch to its own folder of ``out_dir``."""
+    def write(latest: DataFrame, batch: int) -> None:
+        latest = latest.persist()
+        doctor_status(h, latest, quiet_days).write.mode("overwrite").parquet(f"{out_dir}/batch={batch}")
+        latest.unpersist()
+
     bills = read_arrivals(spark, source_dir, TABLES["payment"].schema, max_files_per_trigger)
-    alerts = idle_doctor_alerts(bills, doctor_links(h), quiet_days, allowed_lateness)
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
+    writer = (latest_bills(bills).writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
-    return writer.start(out_dir)
+    return writer.start()
 
 
 def run_idle_doctor_alerts(spark: SparkSession, h: Hospital, source_dir: str, out_dir: str,
-                           checkpoint_dir: str, quiet_days: float = 152,
-                           allowed_lateness: str = "30 days",
+                           checkpoint_dir: str, quiet_days: int = 152,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process the arrived bills and return the alerts raised so far."""
+    """Process the arrived bills and return the doctors idle after them: doc_id, last_bill, alert_at."""
     start_idle_doctor_alerts(spark, h, source_dir, out_dir, checkpoint_dir, quiet_days,
-                             allowed_lateness, max_files_per_trigger).awaitTermination()
-    return spark.read.schema(ALERT_SCHEMA).parquet(out_dir)
+                             max_files_per_trigger).awaitTermination()
+    status = spark.read.schema(STATUS_SCHEMA).parquet(out_dir)
+    newest = status.agg(F.max("batch")).first()[0]
+    return status.where((F.col("batch") == F.lit(newest)) & F.col("idle")).select("doc_id", "last_bill", "alert_at")
