@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ward_analytics.operators.skew import split_hot_filter_join
+from ward_analytics.session import stored
 
 
 def _any_null(cols: Iterable[str]) -> Column:
@@ -35,14 +35,9 @@ def check_primary_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key; null references pass.
-
-    Rows of very frequent references are filtered without a shuffle
-    (:func:`~ward_analytics.operators.skew.split_hot_filter_join`).
-    """
+    """Child rows whose non-null reference matches no parent key; null references pass."""
     keys = parent.select(F.col(key).alias("_parent_key"))
-    return split_hot_filter_join(child.where(F.col(fk).isNotNull()), fk, keys, "_parent_key",
-                                 "left_anti")
+    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_parent_key"), "left_anti")
 
 
 def _too_wide(col: str, width: int) -> Column:
@@ -126,10 +121,11 @@ def delete_set_null(parent: DataFrame, key: str, deleted: DataFrame, deleted_key
     in ``deleted``; each child row keeps all values, with ``fk`` set to null where
     it referenced a deleted key.  When the child column may not be null the
     delete is refused if any child row refers to a deleted key (this check runs
-    one small job).  Nothing is written here.
+    one small job).  The deleted keys are stored first, so that the join shuffles
+    both sides plainly and adaptive execution can split a hot or null reference.
     """
-    gone = deleted.select(F.col(deleted_key).alias("_gone")).where(
-        F.col("_gone").isNotNull()).distinct()
+    gone = stored(deleted.select(F.col(deleted_key).alias("_gone")).where(
+        F.col("_gone").isNotNull()).distinct(), "deleted_keys")
     if not fk_nullable:
         referencing = child.select(fk).join(gone, F.col(fk) == F.col("_gone"), "left_semi")
         if not referencing.isEmpty():

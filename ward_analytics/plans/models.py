@@ -17,54 +17,37 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ward_analytics.functions.dates import month_gap
 from ward_analytics.functions.money import parse_money
 from ward_analytics.sources.hospital import Hospital
 
-ADMISSION_FEATURES = ["room", "room_missing", "admit_year", "admit_month", "admit_dow", "is_staff",
-                      "age", "age_missing", "n_visits", "n_treatments", "n_treatment_kinds",
-                      "mean_course_days"]
-# The subset the stay model uses: room, staff status and treatments carry the
-# signal; the calendar and age features only added variance on held-out rows.
-STAY_FEATURES = ["room", "room_missing", "is_staff", "n_treatments", "mean_course_days"]
+STAY_FEATURES = ["room", "room_missing", "is_staff", "n_treatments", "usual_stay"]
+
+
+def in_training_split(p2_id, train_percent: int = 80, seed: int = 7):
+    """Deterministic split by patient id: the same id always falls on the same side."""
+    return F.pmod(F.xxhash64(F.lit(seed), p2_id), F.lit(100)) < train_percent
 
 
 def admission_features(h: Hospital) -> DataFrame:
-    """One row per distinct admission row with the features and the label ``duration``."""
-    adm = h.class2_patient.distinct()
-    person = h.person.select(F.col("id").alias("pid"), "dob")
-    visits = (h.record_info.where(F.col("p1_id").isNotNull()).groupBy(F.col("p1_id").alias("vp"))
-              .agg(F.count(F.lit(1)).alias("n_visits")))
-    courses = h.treatment.select(F.col("tcode").alias("tc"), F.col("duration").alias("course"))
-    treated = (h.treating.where(F.col("p2_id").isNotNull())
-               .join(courses, F.col("tcode") == F.col("tc"), "left")
-               .groupBy(F.col("p2_id").alias("tp"))
-               .agg(F.count(F.lit(1)).alias("n_treatments"),
-                    F.countDistinct("tcode").alias("n_treatment_kinds"),
-                    F.avg("course").alias("mean_course_days")))
-    joined = (adm.join(person, F.col("p2_id") == F.col("pid"), "left")
-              .join(visits, F.col("p2_id") == F.col("vp"), "left")
-              .join(treated, F.col("p2_id") == F.col("tp"), "left"))
-    age = F.floor(month_gap(F.col("admt_date"), F.col("dob")) / 12)
-    return joined.select(
-        "p2_id", F.col("duration").cast("double").alias("duration"),
+    """One row per distinct admission row with ``train``, the features and the label ``duration``.
+
+    ``usual_stay`` is the mean of log1p(duration) that the patient's treatments have
+    among training admissions; labels of test admissions do not enter it.
+    """
+    adm = h.class2_patient.distinct().withColumn("train", in_training_split(F.col("p2_id")))
+    given = h.treating.where(F.col("p2_id").isNotNull()).select(F.col("p2_id").alias("tp"), "tcode")
+    known = adm.where(F.col("train") & F.col("duration").isNotNull()).select("p2_id", F.log1p("duration").alias("stay"))
+    usual = (given.join(known, F.col("tp") == F.col("p2_id")).groupBy(F.col("tcode").alias("tc"))
+             .agg(F.avg("stay").alias("usual")))
+    treated = (given.join(usual, F.col("tcode") == F.col("tc"), "left").groupBy("tp")
+               .agg(F.count(F.lit(1)).alias("n_treatments"), F.avg("usual").alias("usual_stay")))
+    return adm.join(treated, F.col("p2_id") == F.col("tp"), "left").select(
+        "p2_id", "train", F.col("duration").cast("double").alias("duration"),
         F.coalesce(F.col("room_no"), F.lit(-1)).cast("double").alias("room"),
         F.col("room_no").isNull().cast("double").alias("room_missing"),
-        F.coalesce(F.year("admt_date"), F.lit(0)).cast("double").alias("admit_year"),
-        F.coalesce(F.month("admt_date"), F.lit(0)).cast("double").alias("admit_month"),
-        F.coalesce(F.dayofweek("admt_date"), F.lit(0)).cast("double").alias("admit_dow"),
         F.col("emp_id").isNotNull().cast("double").alias("is_staff"),
-        F.coalesce(age, F.lit(-1)).cast("double").alias("age"),
-        age.isNull().cast("double").alias("age_missing"),
-        F.coalesce("n_visits", F.lit(0)).cast("double").alias("n_visits"),
         F.coalesce("n_treatments", F.lit(0)).cast("double").alias("n_treatments"),
-        F.coalesce("n_treatment_kinds", F.lit(0)).cast("double").alias("n_treatment_kinds"),
-        F.coalesce("mean_course_days", F.lit(-1.0)).cast("double").alias("mean_course_days"))
-
-
-def in_training_split(p2_id, train_percent: int = 80, seed: int = 7):
-    """Deterministic split by patient id: the same id always falls on the same side."""
-    return F.pmod(F.xxhash64(F.lit(seed), p2_id), F.lit(100)) < train_percent
+        F.coalesce("usual_stay", F.lit(-1.0)).alias("usual_stay"))
 
 
 @dataclass
@@ -88,7 +71,7 @@ def stay_duration_model(h: Hospital, model_dir: str | None = None, num_trees: in
     the training mean).  With ``model_dir`` the model, metrics and predictions
     are stored there and the returned frames read the stored results.
     """
-    feats = admission_features(h).withColumn("train", in_training_split(F.col("p2_id")))
+    feats = admission_features(h)
     if model_dir:
         # Features feed training, testing and scoring; keep them for this run only.
         feats = feats.persist(StorageLevel.MEMORY_AND_DISK)

@@ -38,7 +38,6 @@ from ward_analytics.operators.relational import (
     semi,
     sort_rows,
 )
-from ward_analytics.operators.skew import split_hot_join
 from ward_analytics.plans.views import top_doctor_ids, top_treatment_id
 from ward_analytics.sources.hospital import Hospital
 
@@ -57,8 +56,8 @@ def staff_admitted_early(h: Hospital, months: int = 3, variant: str = "a",
     matches the admission by the patient's employee id instead of the admitted id.
     """
     # Staff with their names first (both keyed by the unique person id); the
-    # admissions, where repeated rows of one patient can pile up, join last
-    # through the hot-key split join.
+    # admissions, where repeated rows of one patient can pile up, join last,
+    # plainly shuffled, so that adaptive execution can split a hot patient.
     staff = (h.employee.select("id", "startdate")
              .join(h.person.select(F.col("id").alias("pid"), "fname", "lname"),
                    F.col("pid") == F.col("id")))
@@ -66,7 +65,7 @@ def staff_admitted_early(h: Hospital, months: int = 3, variant: str = "a",
                                 "admt_date")
     gap = month_gap(F.col("admt_date"), F.col("startdate"))
     within = gap <= months if lower is None else (gap <= months) & (gap >= lower)
-    return split_hot_join(c, "adm_id", staff, "id", within).select("fname", "lname")
+    return c.join(staff, (F.col("adm_id") == staff["id"]) & within).select("fname", "lname")
 
 
 def staff_admitted_early_b(h: Hospital, months: int = 3, lower: float | None = None) -> DataFrame:
@@ -247,14 +246,13 @@ def visits_near_admission(h: Hospital, days: int = 7, lower: int | None = None)
     """Visits of patients admitted less than ``days`` calendar days after the visit.
 
     Admissions before the visit qualify (``lower`` bounds the gap from below).
-    One row per matching (visit, admission) pair; repeats multiply.  Hot
-    patients (the walk-in account) are spread over salted partitions.
+    One row per matching (visit, admission) pair; repeats multiply.
     """
     r = h.record_info
     c = h.class2_patient.select(F.col("p1_id").alias("adm_p1"), "admt_date")
     gap = calendar_day_gap(F.col("admt_date"), F.col("rdate"))
     cond = gap < days if lower is None else (gap < days) & (gap >= lower)
-    return split_hot_join(r, "p1_id", c, "adm_p1", cond).select(*_VISIT_COLUMNS)
+    return r.join(c, (F.col("p1_id") == F.col("adm_p1")) & cond).select(*_VISIT_COLUMNS)
 
 
 def visits_near_admission_b(h: Hospital, days: int = 7) -> DataFrame:
@@ -262,7 +260,7 @@ def visits_near_admission_b(h: Hospital, days: int = 7) -> DataFrame:
     r = h.record_info
     c = h.class2_patient.select(F.col("p2_id").alias("adm_p2"), "admt_date")
     gap = elapsed_micros(F.col("admt_date"), F.col("rdate"))
-    return (split_hot_join(r, "p1_id", c, "adm_p2", gap <= days * MICROS_PER_DAY)
+    return (r.join(c, (F.col("p1_id") == F.col("adm_p2")) & (gap <= days * MICROS_PER_DAY))
             .select(*_VISIT_COLUMNS))
 
 
@@ -282,12 +280,11 @@ def single_visit_doctors(h: Hospital) -> DataFrame:
     """fname, lname of the doctors of never-admitted patients with exactly one visit.
 
     One row per (outpatient row, doctor person row); repeats kept.  Visits are
-    counted per patient before the ``NOT IN`` anti join, and a doctor with very
-    many such patients is spread over salted partitions.
+    counted per patient before the ``NOT IN`` anti join.
     """
     counts = h.record_info.groupBy("p1_id").agg(F.count("record_no").alias("n"))
     once = (not_in(counts, "p1_id", h.class2_patient, "p2_id")
             .where(F.col("n") == 1).select(F.col("p1_id").alias("once")))
     patients = semi(h.class1_patient, once, F.col("p1_id") == F.col("once")).select("doc_id")
     p = h.person.select("id", "fname", "lname")
-    return split_hot_join(patients, "doc_id", p, "id").select("fname", "lname")
+    return patients.join(p, F.col("doc_id") == F.col("id")).select("fname", "lname")

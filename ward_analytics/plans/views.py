@@ -22,7 +22,6 @@ from ward_analytics.operators.relational import (
     one_value,
     semi,
 )
-from ward_analytics.operators.skew import split_hot_join
 from ward_analytics.sources.hospital import Hospital
 
 
@@ -62,7 +61,7 @@ def top_treatment_bills(h: Hospital, variant: str = "a") -> DataFrame:
     """Most common treatment name with the amount due of every bill of each patient given it.
 
     One row per (treatment row, treating row, bill of that patient); repeats
-    multiply.  Bills of hot patients are spread over salted partitions.  Variant ``b`` ranks treatments by all their treating rows and
+    multiply.  Variant ``b`` ranks treatments by all their treating rows and
     names the amount ``payamt``.
     """
     t = F.lit(one_value(top_treatment_id(h, count_all_rows=(variant == "b"))))
@@ -70,7 +69,7 @@ def top_treatment_bills(h: Hospital, variant: str = "a") -> DataFrame:
     treating = h.treating.where(F.col("tcode") == t).select("tcode", "p2_id")
     bills = h.payment.select(F.col("p1_id").alias("bill_p1"), "amt_due")
     given = treating.join(treatment, F.col("t_code") == F.col("tcode"))
-    joined = split_hot_join(bills, "bill_p1", given, "p2_id")
+    joined = bills.join(given, F.col("bill_p1") == F.col("p2_id"))
     amount = "payamt" if variant == "b" else "amt_due"
     return joined.select("tname", F.col("amt_due").alias(amount))
 
@@ -162,9 +161,9 @@ def top_reason_treatment(h: Hospital, limit: int | None = 1) -> DataFrame:
     distinct candidates.
     """
     reason = F.lit(one_value(top_visit_reason(h))).cast("string")
-    patients = h.record_info.where(F.col("descp") == reason).select(F.col("p1_id").alias("rp"))
+    patients = h.record_info.where(F.col("descp") == reason).select(F.col("p1_id").alias("rp")).distinct()
     tcodes = semi(h.treating, patients, F.col("p2_id") == F.col("rp")).select(
-        F.col("tcode").alias("given"))
+        F.col("tcode").alias("given")).distinct()
     cands = semi(h.treatment, tcodes, F.col("tcode") == F.col("given")).select(
         reason.alias("reason"), "tcode", "tname")
     if limit is None:
