@@ -129,7 +129,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", into: str
     def run(batches):
         of = table.__getitem__
         for b in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-            texts = [b"".join(map(of, x.as_py() or ())).decode("utf-8", "replace")
+            texts = [b"".join(map(of, x.values.to_numpy().tolist() if x.is_valid else ())).decode("utf-8", "replace")
                      for x in b.column(ids)]
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), pa.array(texts, pa.string())],
                                              names=[*kept, into])
