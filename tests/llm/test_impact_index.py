@@ -24,6 +24,19 @@ def test_search_is_exact(seed, n, width, k, spread):
         assert shard.ids[rows].tolist() == ids[expected].tolist() and got.tolist() == score[expected].tolist()
 
 
+@pytest.mark.parametrize("size", [12_800, 2_000_000])
+def test_search_is_exact_for_large_components(size):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-size, size + 1, (3000, 64))
+    x[:40] = size - rng.integers(0, size // 50, (40, 64))  # near each other, with the largest products
+    shard = ix.Shard(np.arange(3000), x)
+    for i in (0, 7, 100):
+        score = x @ x[i]
+        score[i] = -2**62
+        rows, got = shard.search(x[i], 5, i)
+        assert rows.tolist() == np.argsort(-score, kind="stable")[:5].tolist() and got.tolist() == score[rows].tolist()
+
+
 @pytest.mark.parametrize("size", [7, 16_384])
 def test_shards_blocks_and_odd_vectors(spark, monkeypatch, size):
     monkeypatch.setattr(ix, "SHARD", size)

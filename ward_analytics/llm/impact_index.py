@@ -23,8 +23,6 @@ from ward_analytics.session import stored
 SCALE = 256
 #: Vectors per shard, queries per block, segments per component.
 SHARD, QUERIES, SEGMENTS = 16_384, 256, 16
-#: Above any sum of impacts.
-COUNT = 2.0 ** 34
 #: Segments after which a search looks whether it can stop.
 LOOK = 128
 
@@ -53,18 +51,21 @@ class Shard:
             return np.zeros(0, int), np.zeros(0)
         a, b = q[:, None] * self.low, q[:, None] * self.high
         least = np.minimum(a, b).min(1, keepdims=True)
-        impact = (np.maximum(a, b) - least).ravel()
+        impact = np.maximum(a, b) - least
+        # a power of two above any sum of impacts; while all stays exact, one sum holds both the
+        # impacts met and, in its upper part, their number
+        unit = 2.0 ** int(impact.max(1).sum()).bit_length()
+        packed, impact = unit * (width + 1) <= 2.0 ** 53, impact.ravel()
         order = np.argsort(-impact, kind="stable")
-        met, unread, needed = np.zeros(n), n * width, -np.inf
+        met, number, unread, needed = np.zeros(n), np.zeros(n), n * width, -np.inf
         for i in range(0, len(order), LOOK):
             now = order[i:i + LOOK]
-            # one sum holds both the impacts met and, in its upper part, their number
-            met += np.bincount(np.concatenate([self.posting[s] for s in now]),
-                               np.repeat(impact[now] + COUNT, self.count[now]), n)
+            rows = np.concatenate([self.posting[s] for s in now])
+            met += np.bincount(rows, np.repeat(impact[now] + unit * packed, self.count[now]), n)
             unread -= int(self.count[now].sum())
-            number = np.floor(met / COUNT)
+            number = np.floor(met / unit) if packed else number + np.bincount(rows, minlength=n)
             ahead = impact[order[i + LOOK]] if i + LOOK < len(order) else 0.0
-            bound = met - number * COUNT + (width - number) * ahead
+            bound = met - number * (unit * packed) + (width - number) * ahead
             if own is not None:
                 bound[own] = -np.inf
             # the k-th best exact score so far: what a possible member must be able to reach
