@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from ward_analytics.llm.texts import whole
 from ward_analytics.session import stored
 
-#: Long strings with a digit, and what is assigned to a name of a credential.
+#: Long strings with a digit, what is assigned to a name of a credential, and what follows "Bearer".
 LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,60}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
-ASSIGNED = (r"(?i)(?:password|passwd|pwd|secret|token|api_?key)[a-z_]{0,20}[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+ASSIGNED = (r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|auth(?!or(?!i[sz]))|bearer)[a-z_]{0,20}[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
             r"([^\s\"',;|]{8,})")
+BEARER = r"(?i)\bbearer\s{1,3}([^\s\"',;|]{16,})"
+#: Starts by which vendors mark their keys; what follows one needs no digit.
+VENDOR = r"(?:AKIA|ASIA|gh[opsur]_|github_pat_|sk_live_|sk-|xox[abp]-|AIza|glpat-)"
+MARKED = rf"(?<![A-Za-z0-9]){VENDOR}[A-Za-z0-9+/_-]{{12,}}={{0,2}}"
 NEAR = 40
 #: Common words in names and placeholders, looked for inside a candidate.
 DICTIONARY = ("about access account address admin article backup build change client code config count data "
@@ -32,8 +36,6 @@ DICTIONARY = ("about access account address admin article backup build change cl
               "test text title token update upload user value version view week work your").split()
 CREDENTIAL_WORDS = r"(?i)(secret|token|api.?key|passw|pwd|credential|bearer|auth|private.?key|access.?key)"
 DIGEST_WORDS = r"(?i)(commit|sha-?\d|md5|checksum|digest|hash|uuid|revision|order|invoice|isbn|card|phone|account)"
-#: Starts by which vendors mark their keys.
-VENDOR_PREFIXES = r"^(AKIA|ASIA|gh[opsur]_|github_pat_|sk_live_|sk-|xox[abp]-|AIza|glpat-)"
 FEATURES = ["length", "vendor_prefix", "transitions", "distinct", "digits", "upper", "covered", "test_path", "credential_word",
             "digest_word", "assigned", "quoted", "in_address"]
 THRESHOLD = 0.5
@@ -51,7 +53,7 @@ def with_features(findings: DataFrame) -> DataFrame:
     changes = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[^A-Za-z0-9])[A-Za-z0-9]"
     found = {
         "length": F.length(v),
-        "vendor_prefix": v.rlike(VENDOR_PREFIXES),
+        "vendor_prefix": v.rlike("^" + VENDOR),
         "transitions": _share(v, changes),
         "distinct": F.size(F.array_distinct(F.split(v, ""))) / F.length(v),
         "digits": _share(v, "[0-9]"),
@@ -76,7 +78,8 @@ def labelled_findings(spark: SparkSession, rows: int = LABELLED) -> DataFrame:
     h = F.sha1(F.col("id").cast("string"))
     mixed = F.base64(F.unhex(F.concat(h, F.md5(h))))
     random_values = [h, F.md5(h), F.substring(mixed, 1, 40), F.substring(mixed, 5, 24), F.substring(h, 1, 20)]
-    vendor = [F.concat(F.lit("AKIA"), F.upper(F.substring(h, 1, 16))),
+    letters = F.translate(h, "0123456789", "ghijkmnpqr")
+    vendor = [F.concat(F.lit("AKIA"), F.upper(F.substring(h, 1, 16))), F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))),
               F.concat(F.lit("ghp_"), F.substring(F.regexp_replace(mixed, "[+/=]", "x"), 1, 36)),
               F.concat(F.lit("sk_live_"), F.substring(F.regexp_replace(mixed, "[+/=]", "y"), 1, 24))]
     word = F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(F.xxhash64("id"), F.lit(len(DICTIONARY))) + 1).cast("int"))
@@ -84,7 +87,8 @@ def labelled_findings(spark: SparkSession, rows: int = LABELLED) -> DataFrame:
     plain = [F.concat(F.lit("your-"), word, F.lit("-key-"), F.substring(digits, 1, 4)),
              F.concat(word, F.lit("_report_2024_"), word, F.lit("_final")),
              F.concat(F.lit("example_"), word, F.lit("_000000000")), F.lit("xxxxxxxxxxxxxxxxxxx1"),
-             F.substring(digits, 1, 16), F.concat(word, F.lit("/"), word, F.lit("-"), F.substring(digits, 1, 6), F.lit("/index"))]
+             F.substring(digits, 1, 16), F.concat(word, F.lit("/"), word, F.lit("-"), F.substring(digits, 1, 6), F.lit("/index")),
+             F.concat(F.lit("sk-"), word, F.lit("-page-"), word)]
     naming = ['token = "', "api_key: ", "password='", "Authorization: Bearer ", "AWS_SECRET_ACCESS_KEY=", '"client_secret": "',
               "secret=", "access token "]
     other = ["commit ", "sha256:", "md5 checksum ", "order ", "https://site.example/files/", "card ", "and then the ",
@@ -117,7 +121,8 @@ def train(findings: DataFrame) -> PipelineModel:
 def candidates(docs: DataFrame, key: str, text: str, path: str) -> DataFrame:
     """A row for every place of a possible secret: key, text_hash, start (from 1), value, before, after, path."""
     t = whole(text)
-    found = F.array_union(F.regexp_extract_all(t, F.lit(LONG), F.lit(0)), F.regexp_extract_all(t, F.lit(ASSIGNED), F.lit(1)))
+    found = F.array_distinct(F.concat(*(F.regexp_extract_all(t, F.lit(p), F.lit(group)) for p, group in (
+        (LONG, 0), (MARKED, 0), (ASSIGNED, 1), (BEARER, 1)))))
     per_value = (docs.select(F.col(key), F.xxhash64(t).alias("text_hash"), t.alias("_text"), F.col(path).alias("path"),
                              found.alias("_found")).where(F.size("_found") > 0)
                  .withColumn("value", F.explode("_found")))
