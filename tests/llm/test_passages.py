@@ -38,7 +38,10 @@ def test_finds_every_repeated_passage_and_no_other(spark):
         for j in range(len(t) - 50):
             windows.setdefault(tuple(t[j:j + 51]), set()).add(i)
     expected = {i for w in windows.values() if len(w) > 1 for i in w}
-    got = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    rows = passages.repeated_passages(docs).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    assert all(r.class_id == r.doc_id and r.links == 0 for r in rows if not r.passages)
+    got = {r.doc_id: r for r in rows if r.passages}
     assert set(got) == expected
     for i, r in got.items():
         partners = set().union(*(w for w in windows.values() if i in w))
@@ -48,6 +51,28 @@ def test_finds_every_repeated_passage_and_no_other(spark):
             assert any(piece in f" {' '.join(texts[k])} " for k in range(len(texts)) if k != i)
 
 
+def test_finds_passages_with_changed_words(spark):
+    rng = random.Random(6)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    texts = []
+    for i in range(60):  # pairs: two words of 100 changed, or one put in; then too many changed
+        passage = fresh(100)
+        other = list(passage)
+        for at in [(33, 66), (50,), range(5, 100, 12)][i % 3]:
+            other[at:at + 1] = fresh(2 if i % 3 == 1 else 1)
+        texts += [fresh(40) + passage + fresh(20), fresh(10) + other + fresh(50)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    for i in range(0, 120, 2):
+        near = i // 2 % 3 < 2
+        assert [got[i].class_id, got[i + 1].class_id] == [i, i if near else i + 1]
+        if near:
+            assert all(40 <= p.start < p.end <= 140 for p in got[i].passages)
+            assert max(p.end - p.start for p in got[i].passages) >= 50
+
+
 def test_odd_documents(spark):
-    assert passages.repeated_passages(documents(spark, extra=True)).collect() == []
+    docs = documents(spark, extra=True)
+    rows = passages.repeated_passages(docs).collect()
+    assert len(rows) == docs.count() and not any(r.passages for r in rows)
     assert passages.repeated_passages(documents(spark, [])).collect() == []

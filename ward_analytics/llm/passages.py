@@ -1,11 +1,15 @@
-"""Passages that repeat across documents, found over compact windows.
+"""Passages that repeat across documents, also with small changes, found over compact windows.
 
 A compact window is a stretch of text in which one position has the smallest hash: a node of the
 Cartesian tree over the hashes of all five-word shingles.  Only nodes whose window is at least
 as long as a passage matter, and they are the minima of the sliding windows of that length.  Two
-documents that share a passage have such a node at the same place of it.  Around each node the
-words are hashed at every split between left and right, so equal passages meet in one group,
-however many documents share them, and no pairs are formed.
+documents that share a passage have such a node at the same place of it; if it was changed a
+little, they still have one under most of several independent hashes.
+
+A node is a place to compare when a second hash agrees beside it.  All places of one key are
+compared with the key's first document, however many there are, and those unlike it once more
+among themselves, so the work does not grow with the square of a group.  Comparing aligns
+the shingles around both places and keeps what is similar enough.
 """
 
 from __future__ import annotations
@@ -20,8 +24,13 @@ from ward_analytics.operators.graph import connected_components
 from ward_analytics.session import stored
 
 SHINGLE = 5
-#: Words of the shortest passage that is always found; equal words that prove one.
-PASSAGE, EQUAL = 50, 45
+#: Words of the shortest passage, its shingles, and the share of all shingles that both sides must have.
+PASSAGE, SIMILAR = 50, 0.8
+WIDTH = PASSAGE - SHINGLE + 1
+#: Independent hashes; shingles on one side of a node that any passage around it has; words put in or left out.
+HASHES, SIDE, SHIFT = 4, WIDTH // 2 - 1, 5
+#: How often places unlike the first of their key are compared among themselves.
+ROUNDS = 2
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,64 +57,143 @@ def anchors(shingles: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero((most == shingles) & np.r_[True, shingles[1:] != shingles[:-1]])
 
 
-def passage_keys(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor its first word, its hash, and one of the equal words for each split (0: none there)."""
+def shingled(text: bytes) -> np.ndarray:
+    """A hash of every five words in a row."""
     import xxhash
 
     words = text.lower().split()
-    splits = EQUAL // SHINGLE
-    if len(words) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, splits), np.uint64)
     w = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n = len(w) - SHINGLE + 1
+    n = max(0, len(w) - SHINGLE + 1)
     h = np.zeros(n, np.uint64)
     for i in range(SHINGLE):
         h = _mixed(h * _PRIME + w[i:i + n])
-    at = anchors(h, PASSAGE - SHINGLE + 1)
-    keys = np.zeros((len(at), splits), np.uint64)
-    for left in range(splits):  # shingles side by side cover the words from this one on
-        first = at - left * SHINGLE
-        inside = (first >= 0) & (first + (splits - 1) * SHINGLE < n)
-        found = np.full(inside.sum(), left, np.uint64)
-        for i in range(splits):
-            found = _mixed(found * _PRIME + h[first[inside] + i * SHINGLE])
-        keys[inside, left] = found
-    return at, h[at], keys
+    return h
+
+
+def places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the text's nodes and where they are; every passage around a node has one of its two keys whole."""
+    h = shingled(text)
+    if len(h) < WIDTH:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes = [_mixed((h ^ np.uint64(i + 1)) * _PRIME) for i in range(HASHES)]
+    beside = SIDE - SHINGLE + 1  # shingles that share no word with the node
+    keys, found = [], []
+    for i, own in enumerate(hashes):
+        at, low = anchors(own, WIDTH), sliding(np.minimum, hashes[i - 1], beside)
+        for side, first in enumerate((at - SIDE, at + SHINGLE)):
+            inside = (first >= 0) & (first < len(low))
+            keys.append(_mixed((own[at[inside]] + np.uint64(2 * i + side)) * _PRIME + low[first[inside]]))
+            found.append(at[inside])
+    return np.concatenate(keys), np.concatenate(found)
+
+
+def alike(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether similar passages lie around each pair of places, and their words: start and end in a, then in b."""
+    reach = WIDTH - 1
+    around = np.arange(-reach, reach + 1)
+
+    def near(x, at):
+        inside = (at >= 0) & (at < len(x))
+        return x[np.where(inside, at, 0)], inside
+
+    (left, fine), start = near(a, at_a[:, None] + around), reach - np.arange(WIDTH)
+    common, partner = np.zeros((len(at_a), WIDTH), np.int64), np.full(left.shape, -1)
+    for shift in sorted(range(-SHIFT, SHIFT + 1), key=abs):
+        right, there = near(b, at_b[:, None] + around + shift)
+        same = (left == right) & fine & there & (partner < 0)
+        partner[same] = np.broadcast_to(at_b[:, None] + around + shift, same.shape)[same]
+        total = np.pad(np.cumsum(same, 1), ((0, 0), (1, 0)))
+        common += total[:, start + WIDTH - max(0, shift)] - total[:, start + max(0, -shift)]
+    enough = common >= SIMILAR * (2 * WIDTH - common)
+    first, last = start[WIDTH - 1 - enough[:, ::-1].argmax(1)], start[enough.argmax(1)] + reach
+    spots = np.arange(len(around))
+    used = (partner >= 0) & (spots >= first[:, None]) & (spots <= last[:, None])
+    begin, end = used.argmax(1), len(around) - 1 - used[:, ::-1].argmax(1)
+    row = np.arange(len(at_a))
+    ranges = np.stack([at_a + around[begin], at_a + around[end] + SHINGLE, partner[row, begin], partner[row, end] + SHINGLE], 1)
+    return enough.any(1), ranges
+
+
+def merged(ranges: np.ndarray) -> list[list[int]]:
+    """Ranges that overlap in both texts, at the same distance, joined."""
+    out: list[list[int]] = []
+    for r in sorted(ranges.tolist(), key=lambda r: (r[0] - r[2], r[0])):
+        if out and out[-1][0] - out[-1][2] == r[0] - r[2] and r[0] <= out[-1][1]:
+            out[-1][1], out[-1][3] = max(out[-1][1], r[1]), max(out[-1][3], r[3])
+        else:
+            out.append(r)
+    return out
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """For rows of a, b, spots and both texts: the similar ranges, and the spots without one."""
+    def run(batches):
+        last, h_b = None, None
+        for b in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+            ranges, missed = [], []
+            for i, (one, other) in enumerate(zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
+                if last != (other, b.column(4)[i].as_py()):
+                    last = other, b.column(4)[i].as_py()
+                    h_b = shingled(last[1])
+                spots = b.column(2)[i].values
+                at_a, at_b = (spots.field(k).to_numpy() for k in (1, 2))
+                h_a, good, found = shingled(b.column(3)[i].as_py()), [], []
+                for j in range(0, len(at_a), 5000):
+                    g, f = alike(h_a, h_b, at_a[j:j + 5000], at_b[j:j + 5000])
+                    good.append(g)
+                    found.append(f[g])
+                ranges.append(merged(np.unique(np.concatenate(found), axis=0)))
+                bad = np.flatnonzero(~np.concatenate(good))
+                missed.append([{"key": k, "at": p} for k, p in zip(spots.field(0).to_numpy()[bad].tolist(), at_a[bad].tolist())])
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(1), pa.array(ranges, pa.list_(pa.list_(pa.int64()))),
+                 pa.array(missed, pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int64())])))], names=["a", "b", "ranges", "missed"])
+
+    return pairs.select("a", "b", "spots", "text_a", "text_b").mapInArrow(
+        run, "a long, b long, ranges array<array<long>>, missed array<struct<key: long, at: long>>")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document with a passage of another: key, class_id, links and passages.
+    """For every row: key, class_id, links and passages.
 
     ``passages`` are the ranges of words (from 0, end excluded) that also stand in another
-    document, case aside; ranges may overlap.  ``links`` counts the shared passages, ``class_id`` is the smallest
-    key reachable over them.  Any passage of over 50 words in two documents is found, and every range
-    has 45 equal words at least.  Documents without one, and rows with a null key, give no row.
+    document, case aside, whole or so little changed that 50 words around share 0.8 of their
+    five-word shingles; ranges may overlap.  ``links`` counts them, ``class_id`` is the smallest key reachable
+    over them, the own one without any.  Rows with a null key have no passages.
     """
     def run(batches):
         for b in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-            found = [passage_keys(t.as_py()) for t in b.column(1)]
-            at, anchor, keys = (np.concatenate([f[i] for f in found]) for i in range(3))
+            found = [places(t.as_py()) for t in b.column(1)]
+            keys, at = (np.concatenate([f[i] for f in found]) for i in range(2))
             doc = np.repeat(b.column(0).to_numpy(), [len(f[0]) for f in found])
-            offsets = np.arange(len(at) + 1, dtype=np.int32) * keys.shape[1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(at),
-                 pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())], names=["anchor", "doc", "at", "keys"])
-
-    anchored = (docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), whole(text).cast("binary"))
-                .mapInArrow(run, "anchor long, doc long, at long, keys array<long>"))
-    anchored = stored(anchored, "passages")
-    # most anchors stand in one document only and go before their splits are spread out
-    common = stored(anchored.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                    .where("first < last").select("anchor"), "passages")
-    spots = (anchored.join(common, "anchor").select("doc", "at", F.posexplode("keys").alias("left", "passage"))
-             .where("passage <> 0").select("passage", "doc", (F.col("at") - F.col("left") * SHINGLE).alias("start")))
-    spots = stored(spots, "passages")
-    shared = stored(spots.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                    .where("first < last").drop("last"), "passages")
-    members = stored(spots.join(shared, "passage"), "passages")
-    classes = stored(connected_components(members.select("doc", "first").distinct(), "doc", "first"), "passages")
-    ranges = members.groupBy("doc").agg(
-        F.count_distinct("passage").alias("links"),
-        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + EQUAL).alias("end")))).alias("passages"))
-    return ranges.join(classes, F.col("doc") == F.col("id")).select(
-        F.col("doc").alias(key), F.col("component").alias("class_id"), "links", "passages")
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(doc), pa.array(at)], names=["key", "doc", "at"])
+
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), whole(text).cast("binary").alias("text"))
+    spots = stored(texts.mapInArrow(run, "key long, doc long, at long"), "passages")
+    ranges = None
+    for _ in range(ROUNDS):
+        # most keys stand in one document only
+        common = stored(spots.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                        .where("first < last"), "passages")
+        members = stored(spots.join(common, "key"), "passages")
+        heads = members.where("doc = first").groupBy("key").agg(F.min("at").alias("at_b"))
+        tails = members.where("doc = last").groupBy("key").agg(F.min("at").alias("at_b"))
+        pairs = (members.where("doc > first").join(heads, "key").select(F.col("doc").alias("a"), F.col("first").alias("b"), "key", "at", "at_b")
+                 .unionByName(members.where("doc = first").join(tails, "key")
+                              .select(F.col("doc").alias("a"), F.col("last").alias("b"), "key", "at", "at_b")))
+        pairs = stored(pairs.groupBy("a", "b").agg(F.collect_list(F.struct("key", "at", "at_b")).alias("spots")), "passages")
+        compared = stored(_compared(
+            pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")), "passages")
+        ranges = compared.drop("missed") if ranges is None else ranges.unionByName(compared.drop("missed"))
+        spots = compared.select(F.col("a").alias("doc"), F.explode("missed").alias("_m")).select("_m.key", "doc", "_m.at")
+    near = ranges.select("a", "b", F.explode("ranges").alias("r"))
+    classes = stored(connected_components(near.select("a", "b").distinct(), "a", "b"), "passages")
+    both = near.select(F.explode(F.array(
+        F.struct(F.col("a").alias("doc"), F.col("r")[0].alias("start"), F.col("r")[1].alias("end")),
+        F.struct(F.col("b").alias("doc"), F.col("r")[2].alias("start"), F.col("r")[3].alias("end")))).alias("_s")).select("_s.*")
+    found = both.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("passages"))
+    found = stored(found.join(classes, F.col("doc") == F.col("id")).select("doc", "component", "passages"), "passages")
+    return docs.select(F.col(key).cast("long").alias(key)).join(found, F.col(key) == F.col("doc"), "left").select(
+        key, F.coalesce("component", key).alias("class_id"), F.coalesce(F.size("passages"), F.lit(0)).alias("links"),
+        F.coalesce("passages", F.array().cast("array<struct<start: bigint, end: bigint>>")).alias("passages"))
