@@ -32,6 +32,19 @@ def test_learns_inflected_words_from_labelled_texts():
     assert net.score([late, "bako " * 3000, ""], toxicity.WordInputs()).round().tolist() == [1, 0, 0]
 
 
+def test_reads_long_runs_to_their_end():
+    net = toxicity.train(*made_up(900, 1))
+    long = "bakoritumelsandorfi"
+    texts = [long * 5 + "/Grobnik", "bako-ritu-melsan_dorfi_Grobnik", long * 5, "bako-ritu-melsan_dorfi_ritu", long + "grobniken"]
+    score = net.score(texts, toxicity.WordInputs())
+    assert (score[:4] > 0.5).tolist() == [True, True, False, False] and score[4] > score[2]
+    run = "".join(chr(0x4E00 + i) for i in range(300))
+    cut = toxicity.pieces(run)
+    assert all(any(run[i:i + 3] in p for p in cut) for i in range(298))
+    word, _ = toxicity.spelled(["abcdefghijklmnop", "abcdefghijklmnoq"])
+    assert word[0] != word[1]
+
+
 def test_gradients_match_finite_differences():
     net, rng = toxicity.Network(3), np.random.default_rng(0)
     net.p = {k: v.astype(float) for k, v in net.p.items()}

@@ -1,7 +1,8 @@
 """Toxicity scores from a small bidirectional recurrent network, trained and run in numpy.
 
 Each word enters as the sum of a word vector and of vectors of its character sequences, so that
-inflected and misspelt forms of a known word still count.  Gated recurrent units read a
+inflected and misspelt forms of a known word still count; long runs without white space
+enter as several overlapping pieces.  Gated recurrent units read a
 window of words in both directions, attention weighs their states, and the pooled state gives
 the window's score.  Windows overlap and cover the whole text; a text is as toxic as
 its most toxic window.  Training follows the same rule: each labelled text teaches through the
@@ -21,8 +22,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 WINDOW, STRIDE = 32, 24
 UNITS, INPUTS = 8, 12
-#: Rows of the word and of the character table; bytes of a word that are read.
-TABLE, SPELL, GRAM = 1 << 14, 12, 4
+#: Rows of the word and of the character table; bytes of a piece, about, and of a character sequence.
+TABLE, PIECE, GRAM = 1 << 14, 24, 4
 #: The network learns from at most so many labelled texts of each kind, of at most so many characters.
 MAX_TOXIC, MAX_CLEAN, MAX_CHARS = 3000, 6000, 3000
 STEPS, BATCH, RATE = 160, 96, 0.03
@@ -35,16 +36,34 @@ def _sigmoid(x):
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def pieces(text: str) -> list[str]:
+    """The words of a text, also joined ones; longer ones are cut into pieces that overlap by a third."""
+    words = text.replace("/", " ").replace("-", " ").replace("_", " ").split()
+    if not words or max(map(len, words)) * (1 if text.isascii() else 4) <= PIECE:
+        return words
+    out = []
+    for w in words:
+        size = len(w) if w.isascii() else len(w.encode(errors="replace"))
+        if size <= PIECE:
+            out.append(w)
+        else:
+            width = max(3, PIECE * len(w) // size)
+            lap = width // 3
+            out += [w[i:i + width] for i in range(0, len(w) - lap, width - lap)]
+    return out
+
+
 def spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of each word in the word table, and of its character sequences (0: none)."""
-    b = np.array([("<" + w.strip(_EDGE)).lower().encode()[:SPELL] for w in words], f"S{SPELL}")
-    b = b.view(np.uint8).reshape(-1, SPELL).astype(np.uint32)
+    spelling = [("<" + w.strip(_EDGE)).lower().encode() for w in words]
+    size = max(GRAM, *map(len, spelling))
+    b = np.array(spelling, f"S{size}").view(np.uint8).reshape(-1, size).astype(np.uint32)
     prime = np.uint32(0x01000193)
-    grams, own = np.zeros((len(b), SPELL - GRAM + 1), np.uint32), np.zeros(len(b), np.uint32)
+    grams, own = np.zeros((len(b), size - GRAM + 1), np.uint32), np.zeros(len(b), np.uint32)
     for i in range(GRAM):
         grams = (grams ^ b[:, i:i + grams.shape[1]]) * prime
-    for i in range(SPELL):
-        own = (own ^ b[:, i]) * prime
+    for i in range(size):
+        own = np.where(b[:, i] > 0, (own ^ b[:, i]) * prime, own)
 
     def row(h):
         return (h ^ (h >> np.uint32(15))) % np.uint32(TABLE - 1) + np.uint32(1)
@@ -133,7 +152,7 @@ class Network:
 
     def score(self, texts: list[str], memory: WordInputs) -> np.ndarray:
         """Probability per text: that of its highest window."""
-        words = [t.split() for t in texts]
+        words = [pieces(t) for t in texts]
         n = np.array([len(t) for t in words])
         ids, base = memory.rows(self, words), np.cumsum(n) - n
         start, text = windows(n)
@@ -164,9 +183,12 @@ class WordInputs:
             self.table[0] = np.concatenate([net.p["b0"], net.p["b1"]])
         if new:
             first = len(self.known)
+            project = np.concatenate([net.p["W0"], net.p["W1"]], 1)
+            new.sort(key=len)  # words of about one length take the least memory
             self.known.update(zip(new, range(first, first + len(new))))
-            self.table[first:first + len(new)] = net.inputs(*spelled(new)) @ np.concatenate(
-                [net.p["W0"], net.p["W1"]], 1) + self.table[0]
+            for i in range(0, len(new), 10_000):
+                some = new[i:i + 10_000]
+                self.table[first + i:first + i + len(some)] = net.inputs(*spelled(some)) @ project + self.table[0]
         return np.fromiter(map(self.known.__getitem__, chain(*words, [""])), np.int64)
 
 
@@ -175,7 +197,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Network:
     net, rng = Network(seed), np.random.default_rng(seed)
     if not 0 < toxic.sum() < len(toxic):
         return net
-    words = [t.split() for t in texts]
+    words = [pieces(t) for t in texts]
     vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for t in words for w in t}))}
     word, chars = spelled(["", *vocabulary])
     word[0], chars[0] = 0, 0
