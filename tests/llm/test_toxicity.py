@@ -68,6 +68,16 @@ def test_gradients_match_finite_differences():
             assert abs((up - down) / 2e-3 - np.asarray(grad)[at]) < 1e-3
 
 
+def test_learns_from_long_texts(spark):
+    texts, labels = made_up(300, 1)
+    texts = [" ".join(["start", t, *["bako ritu"] * 600, t, "end"]) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(x)) for i, x in enumerate(labels)], "doc_id long, toxic int")
+    sample, toxic = toxicity.labelled_sample(docs, known, F.lit(True), "doc_id", "text")
+    assert len(sample) == 300 and toxic.sum() == labels.sum()
+    assert all(t.startswith("start ") and t.endswith(" end") and len(t.split()) <= 768 for t in sample)
+
+
 def test_odd_documents_keep_rows_and_columns(spark):
     docs = documents(spark, extra=True)
     labels = spark.createDataFrame([(4, 1), (5, 0), (5, None), (99, 1)], "doc_id long, toxic int")

@@ -17,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 
 WINDOW, STRIDE = 32, 24
 UNITS, INPUTS = 8, 12
 #: Rows of the word and of the character table; bytes of a piece, about, and of a character sequence.
 TABLE, PIECE, GRAM = 1 << 14, 24, 4
-#: The network learns from at most so many labelled texts of each kind, of at most so many characters.
-MAX_TOXIC, MAX_CLEAN, MAX_CHARS = 3000, 6000, 3000
+#: The network learns from at most so many labelled texts of each kind, and windows of each text.
+MAX_TOXIC, MAX_CLEAN, MAX_WINDOWS = 3000, 6000, 24
 STEPS, BATCH, RATE = 160, 96, 0.03
 #: Words whose inputs a task keeps; texts scored together.
 MEMORY, SLICE = 250_000, 500
@@ -232,14 +232,30 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Network:
     return net
 
 
+def excerpt(text: str) -> str:
+    """The text, or of a longer one ``MAX_WINDOWS`` windows spread from its start to its end."""
+    words = pieces(text)
+    if len(words) <= MAX_WINDOWS * WINDOW:
+        return text
+    return " ".join(w for s in np.linspace(0, len(words) - WINDOW, MAX_WINDOWS).astype(int) for w in words[s:s + WINDOW])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, key: str, text: str) -> tuple[list[str], np.ndarray]:
     """The texts that the network learns from, and their labels; bounded by the MAX settings."""
     known = labels.where(learn & F.col("toxic").isNotNull()).select(key, "toxic")
     order = F.xxhash64(F.col(key), F.lit(1))
     chosen = (known.where("toxic = 1").orderBy(order).limit(MAX_TOXIC)
               .unionByName(known.where("toxic = 0").orderBy(order).limit(MAX_CLEAN)))
-    rows = (docs.select(key, F.col(text).alias("text")).where(F.length("text") <= MAX_CHARS)
-            .join(F.broadcast(chosen), key).orderBy(key, "text").select("text", "toxic").toPandas())
+    def run(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(map(excerpt, b.column(1).to_pylist()), pa.string()), b.column(2)],
+                                             names=["key", "text", "toxic"])
+
+    rows = (docs.select(key, F.col(text).alias("text")).where("text is not null").join(F.broadcast(chosen), key)
+            .select(F.col(key).alias("key"), "text", F.col("toxic").cast("double").alias("toxic"))
+            .mapInArrow(run, StructType([StructField("key", docs.schema[key].dataType), StructField("text", StringType()),
+                                         StructField("toxic", DoubleType())]))
+            .orderBy("key", "text").select("text", "toxic").toPandas())
     return rows["text"].tolist(), rows["toxic"].to_numpy(float)
 
 
