@@ -6,7 +6,7 @@ the sources are mixed to their target weights in training order, and the texts a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.llm import bpe, mixture, queries, secrets, simhash, toxicity
@@ -23,7 +23,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """The document with the smallest id of each group of near fingerprints; those without an id stay."""
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=2)
     others = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_other")), "pipeline")
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    kept = docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    # rows can repeat an id; those without one are spread by their text
+    same_id = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
+    return kept.withColumn("_row", F.row_number().over(same_id)).where("doc_id is null or _row = 1").drop("_row")
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
