@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ward_analytics.llm import bpe, context_mixing, impact_index, mixture, multiset, passages, secrets, simhash, toxicity
+from ward_analytics.llm import bpe, collocations, context_mixing, impact_index, mixture, multiset, packing, passages, secrets, simhash, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -21,8 +21,8 @@ def held_out(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 1, F.lit(False))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of every document that also stand in another one."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    return collocations.collocations(table(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as training sequences of 4096 tokens or a smaller power of two, ids as checksums."""
+    packed = packing.pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end=2, longest=4096)
+    return packed.select("doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", F.lit(0).cast("long").alias("offset"))
