@@ -9,13 +9,13 @@ from collections import Counter
 
 import duckdb
 
-from ward_analytics.schema import HOSPITAL_TABLES
+from ward_analytics.schema import TABLES
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in HOSPITAL_TABLES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -16,6 +16,7 @@ from ward_analytics.plans import (
     approx,
     batch,
     checks,
+    histories,
     maintenance,
     models,
     network,
@@ -309,6 +310,20 @@ def doctor_monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.doctor_monthly_visits(_h(spark, data_dir))
 
 
+# Patient histories.
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.care_episodes(_h(spark, data_dir))
+
+
+def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.patient_timeline(_h(spark, data_dir))
+
+
+def missed_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.missed_follow_ups(_h(spark, data_dir))
+
+
 # Approximate analyses and sampling.
 
 def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

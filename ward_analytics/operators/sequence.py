@@ -1,4 +1,4 @@
-"""The next later event of the same key, without one task holding a key's history.
+"""Order within the events of a key, without one task holding a key's history.
 
 A window partitioned by the key alone sends all of a hot key's events (the
 walk-in account's visits) to one task.  Here the window is partitioned by
@@ -10,7 +10,9 @@ calendar day for any key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,3 +31,19 @@ def next_later_instant(events: DataFrame, key: str, ts: str, out: str = "next_ts
                              F.lead("_first").over(by_day).alias("_next_other_day"))
     return (with_next.join(next_day, (F.col(key) == F.col("_k")) & (F.col("_day") == F.col("_d")))
             .select(key, ts, F.coalesce("_next_same_day", "_next_other_day").alias(out)))
+
+
+def with_earlier_days(events: DataFrame, key: str, ts: str,
+                      totals: dict[str, tuple[Column, Callable[[str], Column]]]) -> DataFrame:
+    """``events`` with ``_day``, the day of ``ts``, and totals over all earlier days of the same key.
+
+    ``totals`` maps each new column to the aggregate of one day's events and the function that combines days; it is
+    null where there is no earlier day.  What happened earlier on the same day is left to a window over
+    (key, ``_day``).  Events without a key or a time are left out.
+    """
+    events = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_day", F.to_date(ts))
+    earlier = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy(F.col(key).alias("_k"), F.col("_day").alias("_d"))
+            .agg(*(of_day.alias(name) for name, (of_day, _) in totals.items()))
+            .select("_k", "_d", *(combine(name).over(earlier).alias(name) for name, (_, combine) in totals.items())))
+    return events.join(days, (F.col(key) == F.col("_k")) & (F.col("_day") == F.col("_d"))).drop("_k", "_d")

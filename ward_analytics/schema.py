@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw hospital tables.
+"""Declared schemas of the raw hospital tables.
 
 Every table is read with an explicit ``StructType`` so that no job depends on
 schema inference.  Person ids (``P<digits>``) are text in every column that
@@ -65,6 +65,9 @@ TABLES: dict[str, TableSpec] = {
             key=("p2_id",),
             cluster_by="admt_date",
         ),
+        # All admissions of a patient; class2_patient knows the latest one only.
+        TableSpec("admission", _struct(("admission_no", L), ("p2_id", S), ("admt_date", TS), ("duration", I)),
+                  key=("admission_no",), cluster_by="admt_date"),
         TableSpec("attends", _struct(("doc_id", S), ("p2_id", S))),
         TableSpec(
             "record_info",
@@ -105,7 +108,8 @@ TABLES: dict[str, TableSpec] = {
     ]
 }
 
-HOSPITAL_TABLES: tuple[str, ...] = tuple(TABLES)
+#: The tables that a load takes over; the history of admissions is kept apart.
+HOSPITAL_TABLES: tuple[str, ...] = tuple(name for name in TABLES if name != "admission")
 
 MONEY_COLUMNS: tuple[str, ...] = ("amt_due", "cashamt", "coverage", "insamt")
 

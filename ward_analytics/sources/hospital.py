@@ -65,6 +65,10 @@ class Hospital:
     def class2_patient(self) -> DataFrame:
         return self.table("class2_patient")
 
+    @cached_property
+    def admission(self) -> DataFrame:
+        return self.table("admission")
+
     @cached_property
     def attends(self) -> DataFrame:
         return self.table("attends")
