@@ -10,17 +10,23 @@ folder.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ward_analytics.plans import (
     approx,
     batch,
     checks,
+    curation,
     histories,
     maintenance,
     models,
     network,
+    readmission,
     reports,
+    research,
     summaries,
     views,
 )
@@ -324,6 +330,27 @@ def missed_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.missed_follow_ups(_h(spark, data_dir))
 
 
+def visit_research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secret comes from WARD_RESEARCH_SECRET; without it pseudonyms hold for one run only."""
+    secret = os.environ.get("WARD_RESEARCH_SECRET") or secrets.token_hex(32)
+    return research.visit_research_extract(spark, _h(spark, data_dir), secret,
+                                           out_dir=new_run_dir(spark, "visit_research_extract"))
+
+
+# Trusted tables.
+
+def curated_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.curated_bills(spark, _h(spark, data_dir), new_run_dir(spark, "curated_bills"))
+
+
+def merge_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.merge_duplicate_persons(spark, _h(spark, data_dir), new_run_dir(spark, "merge_duplicate_persons"))
+
+
+def medicine_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.medicine_stock_ledger(spark, _h(spark, data_dir), new_run_dir(spark, "medicine_stock_ledger"))
+
+
 # Approximate analyses and sampling.
 
 def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,3 +405,7 @@ def stay_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.patient_segments(_h(spark, data_dir),
                                    out_dir=new_run_dir(spark, "patient_segments"))
+
+
+def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readmission.readmission_risk_model(_h(spark, data_dir), new_run_dir(spark, "readmission_risk_model")).risks

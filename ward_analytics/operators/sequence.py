@@ -47,3 +47,16 @@ def with_earlier_days(events: DataFrame, key: str, ts: str,
             .agg(*(of_day.alias(name) for name, (of_day, _) in totals.items()))
             .select("_k", "_d", *(combine(name).over(earlier).alias(name) for name, (_, combine) in totals.items())))
     return events.join(days, (F.col(key) == F.col("_k")) & (F.col("_day") == F.col("_d"))).drop("_k", "_d")
+
+
+def count_until(asked: DataFrame, events: DataFrame, key: str, ts: str, out: str) -> DataFrame:
+    """``asked`` with the number of ``events`` of the same key up to its time, that instant included.
+
+    Rows of ``asked`` without a key or a time are left out.
+    """
+    both = asked.withColumn("_event", F.lit(0)).unionByName(
+        events.select(key, ts, F.lit(1).alias("_event")), allowMissingColumns=True)
+    both = with_earlier_days(both, key, ts, {"_before": (F.sum("_event"), F.sum)})
+    day = Window.partitionBy(key, "_day").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (both.withColumn(out, F.coalesce("_before", F.lit(0)) + F.sum("_event").over(day))
+            .where("_event = 0").drop("_event", "_before", "_day"))

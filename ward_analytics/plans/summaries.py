@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ward_analytics.functions.dates import DEFAULT_AS_OF, as_of_plus_days, ts_lit
 from ward_analytics.functions.money import MONEY_TYPE, parse_money
-from ward_analytics.functions.text import fold_name, fold_text, is_ascii, phone_digits
+from ward_analytics.functions.text import fold_text, phone_digits
+from ward_analytics.operators.identity import person_keys
 from ward_analytics.operators.sequence import next_later_instant
 from ward_analytics.plans.reports import idle_doctors
 from ward_analytics.sources.hospital import Hospital
@@ -215,17 +216,8 @@ def duplicate_person_candidates(h: Hospital) -> DataFrame:
 
     Only persons whose (folded name, dob) group has two or more members reach
     the self-join, so the join input is the re-registrations, not all persons.
-    Names with only ASCII characters are folded in the JVM; the Python
-    composition step runs on the others only.
     """
-    dated = h.person.where(F.col("dob").isNotNull()).select("id", "fname", "lname", "dob")
-    plain = is_ascii(F.col("fname")) & is_ascii(F.col("lname"))
-    people = (dated.where(plain)
-              .select("id", fold_text(F.col("fname")).alias("nf"),
-                      fold_text(F.col("lname")).alias("nl"), "dob")
-              .unionByName(dated.where(~plain)
-                           .select("id", fold_name(F.col("fname")).alias("nf"),
-                                   fold_name(F.col("lname")).alias("nl"), "dob")))
+    people = person_keys(h.person)
     key = ["nf", "nl", "dob"]
     sized = people.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     multi = sized.where(F.col("group_size") > 1)
