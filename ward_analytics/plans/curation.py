@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ward_analytics.functions.money import is_money, parse_money
 from ward_analytics.operators.identity import person_keys
 from ward_analytics.operators.merge import merge_quantities
+from ward_analytics.schema import TABLES
 from ward_analytics.sources.hospital import Hospital
+from ward_analytics.sources.insert_script import inserted_values, statements, typed_rows
 from ward_analytics.sources.versions import TableStore
 
 AMOUNTS = {"due": "amt_due", "cash": "cashamt", "insured": "insamt"}
@@ -78,7 +80,7 @@ def merge_duplicate_persons(spark: SparkSession, h: Hospital, out_dir: str, para
     replaced = store.put("replaced_ids", replaced_ids)
 
     def with_survivors(table: str) -> DataFrame:
-        rows = h.table(table)
+        rows = getattr(h, table)
         for c in PERSON_COLUMNS[table]:
             new = replaced.select(F.col("id").alias("_id"), F.col("survivor").alias("_survivor"))
             rows = rows.join(new, F.col(c) == F.col("_id"), "left").withColumn(c, F.coalesce("_survivor", c)).drop("_id", "_survivor")
@@ -90,7 +92,7 @@ def merge_duplicate_persons(spark: SparkSession, h: Hospital, out_dir: str, para
 
     # each id is counted before the join, so that one in very many rows is one row there
     values = reduce(DataFrame.unionByName, [
-        h.table(t).groupBy(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        getattr(h, t).groupBy(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("id")).agg(F.count(F.lit(1)).alias("n"))
         for t, columns in PERSON_COLUMNS.items() for c in columns])
     columns = spark.createDataFrame([(t, c) for t, cs in PERSON_COLUMNS.items() for c in cs], "table_name string, column_name string")
     counted = values.join(replaced, "id", "left").groupBy("table_name", "column_name").agg(
@@ -126,3 +128,21 @@ def medicine_stock_ledger(spark: SparkSession, h: Hospital, out_dir: str) -> Dat
         left = store.put("stock", after, step=str(year)).select("mcode", F.col("qty").alias("qty_after"))
         booked.append(batch.join(left, "mcode").select("mcode", "year", "used", "qty_after"))
     return reduce(DataFrame.unionByName, booked) if booked else used.select("mcode", "year", "used", F.col("used").alias("qty_after")).limit(0)
+
+
+def import_insert_script(spark: SparkSession, script: str, out_dir: str,
+                         tables: tuple[str, ...] = ("payment", "recording", "insurance")) -> DataFrame:
+    """Import rows that are kept as SQL insert statements in the text files below ``script``.
+
+    Each of ``tables`` is stored under its declared types, with all repeats.  Statements that are no insert into one of them or hold
+    a value that does not convert go to ``quarantine`` with the reasons; SET statements are skipped.
+    Returns the first table.
+    """
+    store = TableStore(spark, out_dir, "import_insert_script", script=script, tables=tables)
+    inserts = store.put("statements", lambda: inserted_values(statements(spark, script)).where(~F.col("text").rlike(r"(?i)^\s*set\s")))
+    typed = {t: typed_rows(inserts, TABLES[t]) for t in tables}
+    unknown = inserts.where(F.coalesce(~F.col("table_name").isin(*tables), F.lit(True)))
+    store.put("quarantine", lambda: reduce(DataFrame.unionByName, [
+        unknown.select("text", F.array(F.lit("no insert into a known table")).alias("failed")),
+        *(rows.where(F.size("failed") > 0).select("text", "failed") for rows in typed.values())]))
+    return [store.put(t, lambda: rows.where(F.size("failed") == 0).drop("failed", "text")) for t, rows in typed.items()][0]

@@ -30,7 +30,7 @@ def logged_versions(spark: SparkSession, root: str, table: str) -> dict[str, str
     """The folder of each step's version of a table, the current one last."""
     found = {}
     for name in _names(spark, f"{root}/{LOG}"):
-        number, logged, step, key = name.split("~")
+        number, logged, step, key = name.split("+")
         if unquote(logged) == table:
             found[unquote(step)] = f"{root}/{logged}/{number}-{key}"
     return found
@@ -63,7 +63,7 @@ class TableStore:
         if step not in done:
             number, key = f"{len(done):08d}", uuid.uuid4().hex
             make().write.parquet(f"{self.root}/{quote(table)}/{number}-{key}")
-            fs, p = _fs_path(self.spark, f"{self.root}/{LOG}/{number}~{quote(table)}~{quote(step, safe='')}~{key}")
+            fs, p = _fs_path(self.spark, f"{self.root}/{LOG}/{number}+{quote(table)}+{quote(step, safe='')}+{key}")
             fs.create(p, False).close()
         return self.read(table, step)
 
