@@ -10,8 +10,8 @@ from ward_analytics.operators.integrity import ReferencedRowsError
 from ward_analytics.plans import maintenance
 from ward_analytics.plans.batch import hospital_reports_batch
 from ward_analytics.schema import HOSPITAL_TABLES, TABLES
-from ward_analytics.sources import store
-from ward_analytics.sources.hospital import Hospital, from_frames
+from ward_analytics.sources.hospital import Hospital, from_frames, table_path
+from ward_analytics.sources.versions import TableStore
 from tests.conftest import data_root
 
 
@@ -33,23 +33,47 @@ def test_load_refuses_completed_target_and_replaces(spark, tmp_dir):
         stored = Hospital(spark, target).table(name)
         source = Hospital(spark, src).table(name)
         assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
-    report = spark.read.parquet(f"{target}/_integrity_report")
-    assert report.count() == 19
+    assert TableStore(spark, target, "load_hospital_tables").read("integrity_report").count() == 19
 
 
-def test_load_resumes_without_duplicating(spark, tmp_dir):
-    src = f"{data_root()}/sf0.001"
-    target = f"{tmp_dir}/stored"
-    # A load that stopped part-way: two tables committed, one write cut off before
-    # its commit (files left without _SUCCESS), the rest never started.
-    h = Hospital(spark, src)
-    for name in ("person", "payment"):
-        store.table_replace(h.table(name), TABLES[name], f"{target}/{name}")
-    h.recording.write.parquet(f"{target}/recording")
-    os.remove(f"{target}/recording/_SUCCESS")
-    resumed = _counts(maintenance.load_hospital_tables(spark, src, target))
+class Stopped(Exception):
+    """Ends a job part-way, as a lost driver would."""
+
+
+def test_a_stopped_load_is_completed_and_a_stopped_replace_hidden(spark, tmp_dir, monkeypatch):
+    src, target = f"{data_root()}/sf0.001", f"{tmp_dir}/stored"
     expected = {n: Hospital(spark, src).table(n).count() for n in HOSPITAL_TABLES}
-    assert resumed == expected
+    put = TableStore.put
+
+    def stop_at_recording(self, table, make, step="made"):
+        if table == "recording":
+            raise Stopped
+        return put(self, table, make, step)
+
+    def stopped_load(source, **options):
+        with monkeypatch.context() as m, pytest.raises(Stopped):
+            m.setattr(TableStore, "put", stop_at_recording)
+            maintenance.load_hospital_tables(spark, source, target, **options)
+
+    stopped_load(src)
+    with pytest.raises(FileExistsError):  # from elsewhere, it would mix two sources
+        maintenance.load_hospital_tables(spark, f"{data_root()}/odd", target)
+    assert _counts(maintenance.load_hospital_tables(spark, src, target)) == expected
+    # a replacement that stops leaves all old tables in place until it is completed
+    other = f"{data_root()}/odd"
+    stopped_load(other, replace=True)
+    assert {n: Hospital(spark, target).table(n).count() for n in HOSPITAL_TABLES} == expected
+    replaced = _counts(maintenance.load_hospital_tables(spark, other, target, replace=True))
+    assert replaced == {n: Hospital(spark, other).table(n).count() for n in HOSPITAL_TABLES} != expected
+    assert Hospital(spark, target).table("payment").count() == replaced["payment"]
+
+
+def test_load_refuses_a_folder_of_other_origin(spark, tmp_dir):
+    spark.range(3).write.parquet(f"{tmp_dir}/t/person")
+    os.remove(f"{tmp_dir}/t/person/_SUCCESS")
+    with pytest.raises(FileExistsError):
+        maintenance.load_hospital_tables(spark, f"{data_root()}/sf0.001", f"{tmp_dir}/t", replace=True)
+    assert spark.read.parquet(f"{tmp_dir}/t/person").count() == 3
 
 
 def test_append_text_batch_quarantines_and_is_idempotent(spark, tmp_dir):
@@ -79,7 +103,7 @@ def test_evolve_schemas(spark, tmp_dir):
     pay = [(r.position, r.column_name, r.data_type) for r in listing if r.table_name == "payment"]
     assert pay[-1] == (11, "checked_at", "timestamp_ntz")
     assert "appt" not in [r.column_name for r in listing if r.table_name == "record_info"]
-    added = spark.read.parquet(f"{tmp_dir}/payment")
+    added = spark.read.parquet(table_path(tmp_dir, "payment", spark))
     assert added.count() == h.payment.count()
     assert added.where(F.col("checked_at").isNotNull()).count() == 0
     assert added.drop("checked_at").exceptAll(h.payment).count() == 0
@@ -117,7 +141,7 @@ def test_delete_outpatients_and_refused_bill_delete(spark, tmp_dir):
     new_bills = maintenance.delete_outpatients(spark, h, deleted, "p1_id", f"{tmp_dir}/d")
     assert sorted((r.tran_id, r.p1_id) for r in new_bills.collect()) == [
         ("00000001", None), ("00000002", "P1"), ("00000002", "P1")]
-    assert [r.p1_id for r in spark.read.parquet(f"{tmp_dir}/d/class1_patient").collect()] == ["P1"]
+    assert [r.p1_id for r in spark.read.parquet(table_path(f"{tmp_dir}/d", "class1_patient", spark)).collect()] == ["P1"]
     doomed = spark.createDataFrame([("00000001",)], "tran_id string")
     with pytest.raises(ReferencedRowsError):
         maintenance.delete_bills(spark, h, doomed, "tran_id", f"{tmp_dir}/b")
@@ -132,10 +156,11 @@ def test_reports_batch_stores_registers_and_resumes(spark, tmp_dir):
     assert len(counts) == 34
     assert counts["top_doctor_ids"] == spark.table("top_doctor_ids").count()
     assert counts["monthly_billing"] > 0
-    marker = f"{tmp_dir}/r/idle_doctors/_SUCCESS"
-    before = os.path.getmtime(marker)
+    stored = table_path(f"{tmp_dir}/r", "idle_doctors", spark)
     again = _counts(hospital_reports_batch(spark, h, f"{tmp_dir}/r"))
-    assert again == counts and os.path.getmtime(marker) == before
+    assert again == counts and table_path(f"{tmp_dir}/r", "idle_doctors", spark) == stored
+    with pytest.raises(FileExistsError):  # results for another time do not belong there
+        hospital_reports_batch(spark, h, f"{tmp_dir}/r", as_of="2024-01-01 00:00:00")
 
 
 def test_dates_without_a_time_convert_to_midnight(spark):

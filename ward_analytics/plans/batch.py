@@ -60,7 +60,8 @@ def hospital_reports_batch(spark: SparkSession, h: Hospital, out_dir: str,
                            parallelism: int = 8) -> DataFrame:
     """Store every view and report in ``out_dir/<name>``, register each as a view.
 
-    A rerun after a stop redoes only the queries whose result is not committed.
+    A rerun after a stop redoes only unfinished queries; another as-of time or year needs another folder.
     Returns query_name, n_rows.
     """
-    return run_queries(spark, report_queries(h, as_of, year), out_dir, parallelism)
+    return run_queries(spark, report_queries(h, as_of, year), out_dir, parallelism,
+                       source=h.data_dir, as_of=str(as_of), year=year)

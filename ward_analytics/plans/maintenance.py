@@ -1,9 +1,8 @@
 """Table maintenance jobs: loading, appending, schema changes, merges and deletes.
 
 Every job writes to folders it is given and never overwrites a folder it is
-reading.  Restart safety comes from Spark's commit protocol: a table folder
-with ``_SUCCESS`` is complete and is skipped on a rerun; one without it is
-rewritten.
+reading.  Results are versions in a :class:`TableStore`, so a job that stopped is
+completed by running it again.
 """
 
 from __future__ import annotations
@@ -20,47 +19,46 @@ from ward_analytics.operators import integrity
 from ward_analytics.operators.merge import merge_quantities, upsert_by_key
 from ward_analytics.plans import checks
 from ward_analytics.schema import HOSPITAL_TABLES, TABLES, TableSpec
-from ward_analytics.sources import store
-from ward_analytics.sources.hospital import Hospital, table_path, table_scan
-
-
-def _count_rows(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("table_name"), "n_rows")
+from ward_analytics.sources.hospital import LOADED, Hospital, from_frames, table_path, table_scan
+from ward_analytics.sources.store import add_column, convert_text, declared, drop_column, named_view, schema_listing
+from ward_analytics.sources.versions import TableStore, logged_versions
 
 
 def load_hospital_tables(spark: SparkSession, source_dir: str, target_dir: str,
                          replace: bool = False, tables: Sequence[str] = HOSPITAL_TABLES,
                          parallelism: int = 4) -> DataFrame:
-    """Load the raw tables under their declared schemas into ``target_dir/<name>/``.
+    """Load the raw tables under their declared schemas into a :class:`TableStore` at ``target_dir``.
 
-    No row is dropped or changed.  A completed load (``_LOADED`` marker) is
-    refused unless ``replace`` is asked, which rewrites every table.  A load
-    that stopped part-way is completed on rerun: committed tables are kept and
-    the rest are written.  The integrity report is stored beside the tables in
-    ``_integrity_report``.  Returns table_name, n_rows of the stored tables.
+    No row is dropped or changed.  A folder of any other origin is refused, and so is a completed load unless
+    ``replace`` is asked; then readers see the old tables until all new ones are complete.  A load that stopped is
+    completed by running it again from the same source.  ``integrity_report`` is stored beside the tables.
+    Returns table_name, n_rows of the stored tables.
     """
-    target_dir = target_dir.rstrip("/")
-    done_marker = f"{target_dir}/_LOADED"
-    if store.path_exists(spark, done_marker) and not replace:
+    store = TableStore(spark, target_dir, "load_hospital_tables")
+    number = len(logged_versions(spark, store.root, LOADED))
+    step = f"{number}: {source_dir}"
+    begun = {s for t in tables for s in logged_versions(spark, store.root, t) if s.startswith(f"{number}: ")}
+    if begun - {step}:
+        raise FileExistsError(f"{target_dir} holds an unfinished load from {begun}; complete it first")
+    if number and not begun and not replace:
         raise FileExistsError(f"{target_dir} already holds a completed load; pass replace=True")
-    def load(name: str) -> None:
-        path = f"{target_dir}/{name}"
-        if store.is_committed(spark, path) and not replace:
-            return
+
+    def load(name: str) -> DataFrame:
         df = table_scan(spark, table_path(source_dir, name, spark), TABLES[name].schema)
-        store.table_replace(df, TABLES[name], path)
+        return store.put(name, lambda: declared(df, TABLES[name]), step)
 
     # Tables are independent write jobs; submitting a few at once keeps the
     # cluster busy while small tables commit.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(load, list(tables)))
-    report_path = f"{target_dir}/_integrity_report"
-    if set(HOSPITAL_TABLES) <= set(tables) and (replace or not store.is_committed(spark, report_path)):
-        checks.integrity_report(Hospital(spark, target_dir)).write.mode("overwrite").parquet(report_path)
-    store.write_marker(spark, done_marker)
-    return reduce(DataFrame.unionByName,
-                  [_count_rows(spark, n, f"{target_dir}/{n}") for n in tables])
+        loaded = dict(zip(tables, pool.map(load, tables)))
+    if set(HOSPITAL_TABLES) <= set(tables):
+        store.put("integrity_report", lambda: checks.integrity_report(from_frames(spark, loaded)), step)
+    return store.put(LOADED, lambda: row_counts(loaded, "table_name"), step)
+
+
+def row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias(name), "n_rows") for t, df in tables.items()])
 
 
 def append_text_batch(spark: SparkSession, batch: DataFrame, spec: TableSpec, table_dir: str,
@@ -77,7 +75,7 @@ def append_text_batch(spark: SparkSession, batch: DataFrame, spec: TableSpec, ta
     texts = batch.toDF(*spec.columns)
     converted, failed = [], []
     for f in spec.schema.fields:
-        value, bad = store.convert_text(F.col(f.name), f.dataType)
+        value, bad = convert_text(F.col(f.name), f.dataType)
         converted.append(value.cast(f.dataType).alias(f.name))
         failed.append(F.when(bad, F.lit(f.name)))
     staged = texts.select(*converted, F.array_compact(F.array(*failed)).alias("_failed"),
@@ -106,17 +104,9 @@ def evolve_schemas(spark: SparkSession, h: Hospital, out_dir: str,
     kept.  Returns one row per column of the two new tables: table_name,
     position, column_name, data_type.
     """
-    out_dir = out_dir.rstrip("/")
-    add_table, add_col, add_type = add
-    drop_table, drop_col = drop
-    added = store.add_column(h.table(add_table), add_col, add_type)
-    dropped = store.drop_column(h.table(drop_table), drop_col)
-    listing = []
-    for name, df in [(add_table, added), (drop_table, dropped)]:
-        path = f"{out_dir}/{name}"
-        if not store.is_committed(spark, path):
-            df.write.mode("overwrite").parquet(path)
-        listing += store.schema_listing(name, spark.read.parquet(path).schema)
+    store = TableStore(spark, out_dir, "evolve_schemas", source=h.data_dir, add=add, drop=drop)
+    changed = {add[0]: lambda: add_column(h.table(add[0]), add[1], add[2]), drop[0]: lambda: drop_column(h.table(drop[0]), drop[1])}
+    listing = [row for name, make in changed.items() for row in schema_listing(name, store.put(name, make).schema)]
     schema = "table_name string, position int, column_name string, data_type string"
     return spark.createDataFrame(listing, schema)
 
@@ -131,27 +121,21 @@ def pharmacy_stock_merge(spark: SparkSession, h: Hospital, out_dir: str,
                          batch_id: str = "dispensed") -> DataFrame:
     """Subtract dispensed units from stock and insert medicines given but not stocked.
 
-    The merged table is written as a whole to ``out_dir/stock-<batch_id>``:
-    readers of the old table keep seeing it, and a rerun of the same batch
-    finds the committed result instead of subtracting again.
+    The merged table is a new version of ``stock``: readers of the old table keep
+    seeing it, and a rerun of the same batch finds its result instead of subtracting again.
     """
-    path = f"{out_dir.rstrip('/')}/stock-{batch_id}"
-    if not store.is_committed(spark, path):
-        merged = merge_quantities(h.pharmacy, dispensed_quantities(h), "mcode", "qty", "used")
-        merged.write.mode("overwrite").parquet(path)
-    return table_scan(spark, path, TABLES["pharmacy"].schema)
+    store = TableStore(spark, out_dir, "pharmacy_stock_merge", source=h.data_dir)
+    return store.put("stock", lambda: merge_quantities(h.pharmacy, dispensed_quantities(h), "mcode", "qty", "used"), batch_id)
 
 
 def upsert_table(spark: SparkSession, target: DataFrame, changes: DataFrame, key: Sequence[str],
                  out_path: str) -> DataFrame:
     """Merge ``changes`` into ``target`` by key and store the result at ``out_path``.
 
-    The merge is a function of its inputs, so rerunning it after a stop writes
-    the same table; a committed result is reused.
+    A merge that is complete there is not done again.
     """
-    if not store.is_committed(spark, out_path):
-        upsert_by_key(target, changes, key).write.mode("overwrite").parquet(out_path)
-    return spark.read.schema(target.schema).parquet(out_path)
+    store = TableStore(spark, out_path, "upsert_table", key=list(key))
+    return store.put("merged", lambda: upsert_by_key(target, changes, key))
 
 
 def delete_outpatients(spark: SparkSession, h: Hospital, deleted: DataFrame, deleted_col: str,
@@ -161,51 +145,34 @@ def delete_outpatients(spark: SparkSession, h: Hospital, deleted: DataFrame, del
     Writes ``class1_patient`` without the deleted patients and ``payment`` with
     the cleared references to new folders, then returns the new bill table.
     """
-    out_dir = out_dir.rstrip("/")
     new_patients, new_bills = integrity.delete_set_null(
         h.class1_patient, "p1_id", deleted, deleted_col, h.payment, "p1_id", fk_nullable=True)
-    for name, df in [("class1_patient", new_patients), ("payment", new_bills)]:
-        path = f"{out_dir}/{name}"
-        if not store.is_committed(spark, path):
-            df.write.mode("overwrite").parquet(path)
-    return table_scan(spark, f"{out_dir}/payment", TABLES["payment"].schema)
+    store = TableStore(spark, out_dir, "delete_outpatients", source=h.data_dir)
+    store.put("class1_patient", lambda: new_patients)
+    return store.put("payment", lambda: new_bills)
 
 
 def delete_bills(spark: SparkSession, h: Hospital, deleted: DataFrame, deleted_col: str,
                  out_dir: str) -> DataFrame:
     """Delete bills; refused when a recording refers to one (its columns may not be null)."""
-    out_dir = out_dir.rstrip("/")
     new_bills, new_recordings = integrity.delete_set_null(
         h.payment, "tran_id", deleted, deleted_col, h.recording, "tran_id", fk_nullable=False)
-    for name, df in [("payment", new_bills), ("recording", new_recordings)]:
-        path = f"{out_dir}/{name}"
-        if not store.is_committed(spark, path):
-            df.write.mode("overwrite").parquet(path)
-    return table_scan(spark, f"{out_dir}/payment", TABLES["payment"].schema)
+    store = TableStore(spark, out_dir, "delete_bills", source=h.data_dir)
+    store.put("recording", lambda: new_recordings)
+    return store.put("payment", lambda: new_bills)
 
 
-def run_queries(spark: SparkSession, queries: dict, out_dir: str, parallelism: int = 8,
-                ) -> DataFrame:
-    """Store the result of each named query in ``out_dir/<name>`` and register it as a view.
+def run_queries(spark: SparkSession, queries: dict, out_dir: str, parallelism: int = 8, **parameters) -> DataFrame:
+    """Store the result of each named query as a table in ``out_dir`` and register it as a view.
 
-    ``queries`` maps names to zero-argument callables returning DataFrames.
-    Committed results are kept on a rerun, so only unfinished queries run again.
+    ``queries`` maps names to zero-argument callables returning DataFrames; ``parameters`` are what their
+    results depend on.  A rerun with the same ones runs only unfinished queries, with others it is refused.
     Independent queries are submitted concurrently as separate Spark jobs.
     Returns query_name, n_rows per query.
     """
-    out_dir = out_dir.rstrip("/")
-
-    def run(name: str) -> None:
-        path = f"{out_dir}/{name}"
-        if not store.is_committed(spark, path):
-            queries[name]().write.mode("overwrite").parquet(path)
-
+    store = TableStore(spark, out_dir, "run_queries", **parameters)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run, list(queries)))
-    counts = []
-    for name in queries:
-        stored = spark.read.parquet(f"{out_dir}/{name}")
-        store.named_view(stored, name)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(name).alias("query_name"), "n_rows"))
-    return reduce(DataFrame.unionByName, counts)
+        results = dict(zip(queries, pool.map(lambda name: store.put(name, queries[name]), queries)))
+    for name, df in results.items():
+        named_view(df, name)
+    return row_counts(results, "query_name")

@@ -17,20 +17,27 @@ from pyspark.sql import types as T
 
 from ward_analytics.schema import TABLES
 from ward_analytics.sources.store import path_exists
+from ward_analytics.sources.versions import logged_versions
+
+#: The stored table of row counts that completes a load.
+LOADED = "row_counts"
 
 
 def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """Location of a table: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``.
 
-    Existence is checked through Hadoop's file system when a session is given
-    (any storage Spark reads), else on the local file system.
+    In a folder of versioned tables it is the version of the last completed load.  Existence is checked through
+    Hadoop's file system when a session is given (any storage Spark reads), else on the local file system.
     """
-    file_form = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if spark is not None:
-        exists = path_exists(spark, file_form)
-    else:
-        exists = os.path.exists(file_form)
-    return file_form if exists else f"{data_dir.rstrip('/')}/{name}"
+    root = data_dir.rstrip("/")
+    file_form = f"{root}/{name}.parquet"
+    if spark is None:
+        return file_form if os.path.exists(file_form) else f"{root}/{name}"
+    if path_exists(spark, file_form):
+        return file_form
+    versions = logged_versions(spark, root, name)
+    complete = [versions[step] for step in logged_versions(spark, root, LOADED) if step in versions]
+    return [f"{root}/{name}", *versions.values(), *complete][-1]
 
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -118,10 +125,6 @@ class Hospital:
         return self.person.select("id", F.explode("phones").alias("phone"))
 
 
-def load_hospital(spark: SparkSession, data_dir: str) -> Hospital:
-    return Hospital(spark, data_dir)
-
-
 def from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Hospital:
     """A bundle over in-memory DataFrames (used for small hand-built cases)."""
     h = Hospital(spark, "")

@@ -1,10 +1,6 @@
-"""Storing tables as Parquet folders.
+"""How tables are stored: declared columns and types, row order, and text converted to types.
 
-Each stored table is a folder of Parquet files.  Spark's output committer
-writes ``_SUCCESS`` only when a write job commits, so a folder without it is a
-write that stopped part-way; loaders use that to resume without duplicating
-rows.  File-system checks go through Hadoop's ``FileSystem`` so they work on
-any storage Spark can write to.
+File-system checks go through Hadoop's ``FileSystem`` so they work on any storage Spark can write to.
 """
 
 from __future__ import annotations
@@ -28,17 +24,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a write job to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record that a multi-table step finished)."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
-
-
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cast the columns, taken by position, to the declared schema."""
     if len(df.columns) != len(spec.columns):
@@ -47,11 +32,6 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def table_create(df: DataFrame, spec: TableSpec, path: str) -> None:
-    """Store a new table under its declared schema; an existing target is refused."""
-    clustered(conform(df, spec), spec).write.mode("errorifexists").parquet(path)
-
-
 def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows range-partitioned and sorted by the table's clustering column, if it has one.
 
@@ -63,14 +43,9 @@ def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.repartitionByRange(spec.cluster_by).sortWithinPartitions(spec.cluster_by)
 
 
-def table_replace(df: DataFrame, spec: TableSpec, path: str) -> None:
-    """Store a table in place of the one at ``path``; the old rows are gone."""
-    clustered(conform(df, spec), spec).write.mode("overwrite").parquet(path)
-
-
-def table_append(df: DataFrame, spec: TableSpec, path: str) -> None:
-    """Append rows, matched by position and cast to the declared types."""
-    conform(df, spec).write.mode("append").parquet(path)
+def declared(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows as they are stored: under the declared schema and, for large tables, clustered."""
+    return clustered(conform(df, spec), spec)
 
 
 def add_column(df: DataFrame, name: str, dtype: T.DataType | str) -> DataFrame:
