@@ -12,20 +12,23 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.llm.texts import whole
 from ward_analytics.session import stored
 
-#: Long strings with a digit, what is assigned to a name of a credential, and what follows "Bearer".
-LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,60}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
-ASSIGNED = (r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|auth(?!or(?!i[sz]))|bearer)[a-z_]{0,20}[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-            r"([^\s\"',;|]{8,})")
-BEARER = r"(?i)\bbearer\s{1,3}([^\s\"',;|]{16,})"
 #: Starts by which vendors mark their keys; what follows one needs no digit.
 VENDOR = r"(?:AKIA|ASIA|gh[opsur]_|github_pat_|sk_live_|sk-|xox[abp]-|AIza|glpat-)"
-MARKED = rf"(?<![A-Za-z0-9]){VENDOR}[A-Za-z0-9+/_-]{{12,}}={{0,2}}"
+#: What stands before a value, and the value: what is assigned to a name of a credential, what follows "Bearer", what a
+#: vendor marks, and long strings with a digit.
+PLACES = [
+    (r"(?i:(?:password|passwd|pwd|secret|token|api_?key|access_?key|auth(?!or(?!i[sz]))|bearer)[a-z_]{0,20}[\"']?\s{0,3}[:=]\s{0,3}[\"']?)",
+     r"[^\s\"',;|]{8,}"),
+    (r"(?i:\bbearer\s{1,3})", r"[^\s\"',;|]{16,}"),
+    ("(?<![A-Za-z0-9])", VENDOR + "[A-Za-z0-9+/_-]{12,}={0,2}"),
+    ("(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])", "[A-Za-z0-9+/_-]{16,}={0,2}"),
+]
 NEAR = 40
 #: Common words in names and placeholders, looked for inside a candidate.
 DICTIONARY = ("about access account address admin article backup build change client code config count data "
@@ -79,6 +82,8 @@ def labelled_findings(spark: SparkSession, rows: int = LABELLED) -> DataFrame:
     mixed = F.base64(F.unhex(F.concat(h, F.md5(h))))
     random_values = [h, F.md5(h), F.substring(mixed, 1, 40), F.substring(mixed, 5, 24), F.substring(h, 1, 20)]
     letters = F.translate(h, "0123456789", "ghijkmnpqr")
+    chosen = F.concat(F.substring(letters, 1, 6), F.substring(F.conv(F.substring(h, 1, 9), 16, 10), 2, 2))  # as people choose passwords
+    random_values += [chosen, F.concat(chosen, F.lit("!")), F.concat(chosen, chosen), F.concat(F.initcap(F.substring(letters, 9, 7)), F.lit("2024"))]
     vendor = [F.concat(F.lit("AKIA"), F.upper(F.substring(h, 1, 16))), F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))),
               F.concat(F.lit("ghp_"), F.substring(F.regexp_replace(mixed, "[+/=]", "x"), 1, 36)),
               F.concat(F.lit("sk_live_"), F.substring(F.regexp_replace(mixed, "[+/=]", "y"), 1, 24))]
@@ -120,23 +125,30 @@ def train(findings: DataFrame) -> PipelineModel:
 
 def candidates(docs: DataFrame, key: str, text: str, path: str) -> DataFrame:
     """A row for every place of a possible secret: key, text_hash, start (from 1), value, before, after, path."""
-    t = whole(text)
-    found = F.array_distinct(F.concat(*(F.regexp_extract_all(t, F.lit(p), F.lit(group)) for p, group in (
-        (LONG, 0), (MARKED, 0), (ASSIGNED, 1), (BEARER, 1)))))
-    per_value = (docs.select(F.col(key), F.xxhash64(t).alias("text_hash"), t.alias("_text"), F.col(path).alias("path"),
-                             found.alias("_found")).where(F.size("_found") > 0)
-                 .withColumn("value", F.explode("_found")))
-    # the text between the places of a value; each gap but the last ends at one
-    gaps = F.split("_text", F.concat(F.lit(r"\Q"), "value", F.lit(r"\E")), -1)
-    spots = F.transform(F.sequence(F.lit(1), F.size("_gaps") - 1), lambda i: F.struct(
-        (F.aggregate(F.slice("_gaps", 1, i), F.lit(0), lambda n, g: n + F.length(g))
-         + (i - 1) * F.length("value") + 1).alias("start"),
-        F.right(F.element_at("_gaps", i), F.lit(NEAR)).alias("before"),
-        F.left(F.element_at("_gaps", i + 1), F.lit(NEAR)).alias("after")))
-    return (per_value.withColumn("_gaps", gaps).where(F.size("_gaps") > 1)
-            .select(key, "text_hash", "path", "value", F.explode(spots).alias("_at"))
-            .select(key, "text_hash", "path", "value", "_at.*")
-            .where(~(F.col("before").rlike("[A-Za-z0-9]$") | F.col("after").rlike("^[A-Za-z0-9]"))))
+    t, found = whole(text), []
+    for before, value in PLACES:
+        # each match begins where the last one ended, so their lengths give the places in a single pass
+        pattern = F.lit(rf"\G((?s:.*?){before})({value})")
+        matches = F.regexp_extract_all(t, pattern, F.lit(0))
+        values = F.when(F.size(matches) > 0, F.regexp_extract_all(t, pattern, F.lit(2))).otherwise(F.array().cast("array<string>"))
+        read = F.aggregate(matches, F.lit(0), lambda n, m: n + F.length(m))
+        rest = F.when(F.size(matches) > 0, F.substr(t, read + 1, F.lit(NEAR)))
+        found.append(F.struct(matches.alias("matches"), values.alias("values"), rest.alias("rest")))
+    per_place = (docs.select(F.col(key), F.xxhash64(t).alias("text_hash"), F.col(path).alias("path"),
+                             F.monotonically_increasing_id().alias("_row"), F.array(*found).alias("_found"))
+                 .where(F.exists("_found", lambda f: F.size(f["matches"]) > 0))
+                 .select("*", F.posexplode("_found").alias("_kind", "_of")).drop("_found")
+                 .select("*", F.posexplode(F.transform(F.col("_of.matches"), lambda m, i: F.struct(
+                     F.length(m).alias("length"), F.get("_of.values", i).alias("value"),
+                     F.right(F.concat(F.coalesce(F.get("_of.matches", i - 1), F.lit("")), F.left(m, F.length(m) - F.length(F.get("_of.values", i)))),
+                             F.lit(NEAR)).alias("before"),
+                     F.coalesce(F.left(F.get("_of.matches", i + 1), F.lit(NEAR)), "_of.rest").alias("after")))).alias("_n", "_at"))
+                 .select(key, "text_hash", "path", "_row", "_kind", "_n", "_at.*").repartition("_row"))
+    so_far = Window.partitionBy("_row", "_kind").orderBy("_n").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.sum("length").over(so_far) - F.length("value") + 1
+    return (per_place.withColumn("start", start.cast("int"))
+            .where(~(F.col("before").rlike("[A-Za-z0-9]$") | F.col("after").rlike("^[A-Za-z0-9]")))
+            .dropDuplicates(["_row", "start", "value"]).select(key, "text_hash", "path", "value", "start", "before", "after"))
 
 
 def scan(docs: DataFrame, model: PipelineModel | None = None, key: str = "doc_id", text: str = "text",
