@@ -20,13 +20,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near fingerprints; those without an id stay."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=2)
-    others = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_other")), "pipeline")
-    kept = docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
-    # rows can repeat an id; those without one are spread by their text
-    same_id = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
-    return kept.withColumn("_row", F.row_number().over(same_id)).where("doc_id is null or _row = 1").drop("_row")
+    """The document with the smallest id of each group of near fingerprints; those without an id stay.
+
+    Rows that repeat an id are told apart by their text: equal ones leave one, others are documents of their own.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    marked = stored(simhash.fingerprints(docs.select(F.struct("doc_id", text.alias("hash")).alias("doc"), "text"), shingle=3, key="doc"), "pipeline")
+    groups = simhash.link_fingerprints(marked.select("doc.doc_id", "fp"), max_bits=2)
+    others = stored(marked.join(groups, "fp").where("component_id <> doc.doc_id")
+                    .select(F.col("doc.doc_id").alias("_other"), F.col("doc.hash").alias("_hash")).distinct(), "pipeline")
+    kept = docs.join(others, (F.col("doc_id") == F.col("_other")) & (text == F.col("_hash")), "left_anti")
+    same = Window.partitionBy("doc_id", text).orderBy("text")
+    return kept.withColumn("_row", F.row_number().over(same)).where("doc_id is null or _row = 1").drop("_row")
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id and ids, the token ids of the whole text."""
-    return bpe.encode(docs, queries.tokenizer_file())
+    """doc_id, ids (the token ids of the whole text), part and row; sorted by the last two they are in training order.
+
+    ``docs`` are read from files written in that order, from which part and row are taken.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    placed = docs.select(F.struct("doc_id", part.alias("part"), F.col("_metadata.row_index").alias("row")).alias("doc"), "text")
+    return bpe.encode(placed, queries.tokenizer_file(), key="doc").select("doc.doc_id", "ids", "doc.part", "doc.row")
 
 
 STAGES = [
