@@ -44,7 +44,8 @@ def test_shards_blocks_and_odd_vectors(spark, monkeypatch, size):
     rng = np.random.default_rng(3)
     good = [(i, [float(v) for v in rng.standard_normal(6).astype(np.float32)]) for i in range(60)]
     good += [(100 + i, good[0][1]) for i in range(9)]
-    odd = [(200, None), (201, [None] * 6), (202, [float("nan")] * 6), (203, [float("inf")] * 6), (None, good[1][1])]
+    odd = [(200, None), (201, [None] * 6), (202, [float("nan")] * 6), (203, [float("inf")] * 6), (204, []), (210, []), (None, good[1][1])]
+    good.append((77, [1e8, *[0.0] * 5]))
     table = spark.createDataFrame([(i, v, None, None) for i, v in good + odd], SCHEMA)
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in ix.top_k(table, table.where("vec_id % 10 = 0")).collect()}
     x = {i: np.floor(np.array(v) * 256).astype(int) for i, v in good}

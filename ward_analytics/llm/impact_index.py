@@ -84,8 +84,8 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """key and x, the components as whole numbers; without null or non-finite ones."""
     x = F.transform(vector, lambda v: v.cast("double"))
     fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return (vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).where(fine)
-            .select(F.col(key).alias("id"), F.transform(x, lambda v: F.floor(v * SCALE).cast("int")).alias("x")))
+    return (vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0)).where(fine)
+            .select(F.col(key).alias("id"), F.transform(x, lambda v: F.floor(v * SCALE).cast("long")).alias("x")))
 
 
 def _packed(rows: DataFrame, number: str, size: int) -> DataFrame:
@@ -106,7 +106,7 @@ def _packed(rows: DataFrame, number: str, size: int) -> DataFrame:
             for i in range(0, len(ids), size):  # groups are about this size; none is larger
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g]), pa.array([w]), pa.array([ids[i:i + size].astype("<i8").tobytes()]),
-                     pa.array([x[i:i + size].astype("<i4").tobytes()])], names=["group", "width", "ids", "x"])
+                     pa.array([x[i:i + size].astype("<i8").tobytes()])], names=["group", "width", "ids", "x"])
 
     return (rows.repartition("group").mapInArrow(pack, "group long, width long, ids binary, x binary")
             .withColumnRenamed("group", number))
@@ -117,8 +117,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id
 
     Components x become floor(256 * x).  Returns query_id, rank (from 1), the found ``key`` and score;
     all other vectors if there are fewer than ``k``; ties go to the smaller key.  Vectors
-    that are null or hold null or non-finite components take no part.  Only vectors
-    of a query's own length are compared with it.
+    that are null or empty or hold null or non-finite components take no part.  Only vectors
+    of a query's own length are compared with it.  Scores are exact below 2**53.
     """
     rows, asked = stored(usable(vectors, key, vector), "impact_index"), stored(usable(queries, key, vector), "impact_index")
     shards, blocks = max(1, -(-rows.count() // SHARD)), max(1, -(-asked.count() // QUERIES))
@@ -135,9 +135,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id
             for r in range(b.num_rows):
                 width, q_ids, q, ids, x = (b.column(i)[r].as_py() for i in range(1, 6))
                 if ids != last:
-                    last, shard = ids, Shard(np.frombuffer(ids, "<i8"), np.frombuffer(x, "<i4").reshape(-1, width))
+                    last, shard = ids, Shard(np.frombuffer(ids, "<i8"), np.frombuffer(x, "<i8").reshape(-1, width))
                 found = []
-                for one, v in zip(np.frombuffer(q_ids, "<i8").tolist(), np.frombuffer(q, "<i4").reshape(-1, width)):
+                for one, v in zip(np.frombuffer(q_ids, "<i8").tolist(), np.frombuffer(q, "<i8").reshape(-1, width)):
                     at, score = shard.search(v, k, one)
                     found += zip([one] * len(at), shard.ids[at].tolist(), score.tolist())
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] if found

@@ -20,8 +20,8 @@ from ward_analytics.llm.texts import WORD, whole
 from ward_analytics.session import stored
 
 MAX_REPEATS = 3
-#: Parts of each source over which running totals are taken.
-BUCKETS = 1024
+#: Running totals are taken over parts of each source, so many at least, and so many that one holds few documents.
+LEAST_BUCKETS, BUCKET_ROWS = 1024, 10_000
 
 
 def word_count(text: str) -> Column:
@@ -80,9 +80,11 @@ def mix(docs: DataFrame, size: str = "size", source: str = "source", key: str =
     interchangeable.  ``schedule`` adds weight (above zero) and ramp (-1 to 1) to the sources' sizes.
     Documents without words are never taken; a null source is a source of its own.
     """
-    order = F.xxhash64(F.col(key), F.lit(7))
+    buckets_wanted = max(LEAST_BUCKETS, 1 << (docs.count() // BUCKET_ROWS).bit_length())
+    # rows without a key are spread by all they hold
+    order = F.when(F.col(key).isNull(), F.xxhash64(*docs.columns)).otherwise(F.xxhash64(F.col(key), F.lit(7)))
     place = [F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("_source"),  # never null
-             F.pmod(order, F.lit(BUCKETS)).alias("_bucket"), F.col(size).alias("size")]
+             F.pmod(order, F.lit(buckets_wanted)).alias("_bucket"), F.col(size).alias("size")]
     buckets = stored(docs.select(F.col(source).alias("source"), *place)
                      .groupBy("source", "_source", "_bucket").agg(F.sum("size").alias("words")), "mixture")
     targets = stored(source_targets(schedule(buckets.groupBy("source", "_source").agg(

@@ -54,7 +54,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that a mix of all sources takes, and when in training it comes."""
     sized = table(spark, data_dir, "documents").select("doc_id", "source", mixture.word_count("text").alias("size"))
-    return mixture.mix(sized).select("doc.doc_id", "doc.source", "doc.size", "source_size", "target", "taken", "positions")
+    return mixture.mix(sized).select("doc.doc_id", "doc.size", "source_size", "target", "taken", "doc.source", "positions")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document by context mixing and by word counts."""
     docs = table(spark, data_dir, "documents")
-    return context_mixing.score(docs, ~held_out(5)).withColumn("held_out", held_out(5))
+    scored = context_mixing.score(docs, ~held_out(5))
+    return scored.select("doc_id", held_out(5).alias("held_out"), *scored.columns[1:])
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
