@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from ward_analytics.llm.bpe import byte_alphabet
 from ward_analytics.llm.texts import SLICE, whole
 
-#: Words kept with their ids by a Python process, and the most bytes in one of them.
+#: Words kept with their ids by a task, and the most bytes in one of them.
 MEMORY, LONG_WORD = 600_000, 64
 #: Words of ASCII and Western European letters in lower case, and how the tokenizer's pattern splits them.
 _PLAIN = re.compile("[!-~ß-öø-ÿ]+")
@@ -70,18 +70,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for a Python process, which serves many tasks."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
-
-
 def pieces(n: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents of ``n`` tokens as pieces: the document of each piece, and its length."""
     bits = 1 << np.arange(longest.bit_length() - 2, -1, -1)
@@ -111,7 +99,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end: int, longest: int = 4096, ke
     arrow, last = to_arrow_schema(schema), np.array([end], "<u4").tobytes()
 
     def run(batches):
-        encoder = _encoder(spec)
+        encoder = WordEncoder(spec)
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             encoded = [encoder.encode(t.as_py()) + last for t in batch.column(1)]
             n = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
