@@ -71,6 +71,32 @@ def test_finds_passages_with_changed_words(spark):
             assert max(p.end - p.start for p in got[i].passages) >= 50
 
 
+def test_passages_that_differ_beside_a_common_part(spark):
+    found = 0
+    for seed in range(3):
+        rng = random.Random(seed)
+        fresh = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+        common, texts = fresh(40), []
+        for i in range(40):  # each pair shares 56 words, 40 of them with all others
+            left, right = fresh(i % 17), fresh(16 - i % 17)
+            texts += [fresh(rng.randint(0, 90)) + left + common + right + fresh(rng.randint(0, 90)) for _ in range(2)]
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        found += sum(r.links > 0 for r in passages.repeated_passages(docs).collect())
+    assert found >= 0.95 * 240
+
+
+def test_work_does_not_grow_with_the_square_of_a_group():
+    n = 3000
+    rows = [np.r_[np.zeros(n, np.int64), 1, 1], np.zeros(n + 2, np.int64), np.arange(n + 2), np.arange(n + 2)]
+    whole, cut = ([np.concatenate(x) for x in zip(*passages.neighbours(
+        [[r[i:i + size] for r in rows] for i in range(0, n + 2, size)]))] for size in (n + 2, 70))
+    assert all((x == y).all() for x, y in zip(whole, cut))
+    assert whole[0].tolist() == [*range(1, n), n + 1]
+    key, _, doc, _ = passages.gathered(*(r[:n] for r in rows))
+    assert sorted(np.unique(key, return_counts=True)[1]) == [1] + [2] * (n - 1)
+    assert set(doc) == set(range(n))
+
+
 def test_odd_documents(spark):
     docs = documents(spark, extra=True)
     rows = passages.repeated_passages(docs).collect()
