@@ -27,6 +27,7 @@ from ward_analytics.plans import (
     readmission,
     reports,
     research,
+    shares,
     summaries,
     views,
 )
@@ -330,6 +331,16 @@ def missed_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.missed_follow_ups(_h(spark, data_dir))
 
 
+# Revenue shares and treatments given together.
+
+def doctor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shares.doctor_revenue(_h(spark, data_dir))
+
+
+def treatment_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shares.treatment_combinations(_h(spark, data_dir))
+
+
 def visit_research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secret comes from WARD_RESEARCH_SECRET; without it pseudonyms hold for one run only."""
     secret = os.environ.get("WARD_RESEARCH_SECRET") or secrets.token_hex(32)
