@@ -1,6 +1,7 @@
 """The best k of every query against all inner products."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,7 +41,7 @@ def test_search_is_exact_for_large_components(size):
 @pytest.mark.parametrize("size", [7, 16_384])
 def test_shards_blocks_and_odd_vectors(spark, monkeypatch, size):
     monkeypatch.setattr(ix, "SHARD", size)
-    monkeypatch.setattr(ix, "QUERIES", size)
+    monkeypatch.setattr(ix, "SEARCHES", size % 100)
     rng = np.random.default_rng(3)
     good = [(i, [float(v) for v in rng.standard_normal(6).astype(np.float32)]) for i in range(60)]
     good += [(100 + i, good[0][1]) for i in range(9)]
@@ -56,6 +57,40 @@ def test_shards_blocks_and_odd_vectors(spark, monkeypatch, size):
     assert got == expected
 
 
+def test_an_index_is_sent_once_and_large_ones_are_cut(monkeypatch):
+    """Queries come to a shard as they are read; a task never holds them all, nor more than a shard's vectors unbuilt."""
+    monkeypatch.setattr(ix, "SHARD", 20)
+    rng, sizes = np.random.default_rng(4), []
+    x = rng.integers(-90, 90, (100, 8))
+
+    class Seen(ix.Shard):
+        def __init__(self, ids, vectors):
+            sizes.append(len(ids))
+            super().__init__(ids, vectors)
+
+    monkeypatch.setattr(ix, "Shard", Seen)
+
+    def rows(asks, first, last):
+        return pa.RecordBatch.from_arrays([pa.array([8] * (last - first), pa.int32()), pa.array([asks] * (last - first)),
+                                           pa.array(range(first, last)), pa.array(x[first:last].tolist())], names=["width", "asks", "id", "x"])
+
+    read = []
+
+    def batches():
+        for part in [(False, i, i + 10) for i in range(0, 100, 10)] + [(True, i, i + 5) for i in range(0, 20, 5)]:
+            read.append(part)
+            yield rows(*part)
+
+    answers = ix._search(batches(), 3)
+    first = next(answers)
+    assert len(read) == 11 and sum(sizes) == 100 and max(sizes) <= 50
+    found = first.to_pylist() + [r for b in answers for r in b.to_pylist()]
+    for q in range(20):
+        score = x @ x[q]
+        best = sorted((-int(score[i]), i) for i in range(100) if i != q)[:3]
+        assert sorted((-r["score"], r["id"]) for r in found if r["query_id"] == q)[:3] == best
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ix.top_k(empty, empty).collect() == []
