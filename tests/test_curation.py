@@ -3,11 +3,13 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_histories import hospital
 from ward_analytics.plans import curation
+from ward_analytics.sources import insert_script
 from ward_analytics.sources.insert_script import CODE, QUOTED, cut, statements
 from ward_analytics.sources.versions import LOG, TableStore, _names
 
@@ -107,3 +109,10 @@ def test_a_script_is_read_across_file_splits(spark, tmp_dir, split):
 def test_lines_are_cut_outside_quotes_and_comments():
     assert cut("a;'b;''c';/*;'*/d", CODE) == (["a", "'b;''c'", " d"], CODE)
     assert cut("b;' c; 'd", QUOTED) == (["b;' c", " 'd"], QUOTED)
+
+
+def test_the_lines_of_a_file_split_are_cut_at_once():
+    batch = pa.RecordBatch.from_pydict({"file": ["a", "a", "a", "b"], "start": [0, 0, 9, 9], "value": ["x '", ";' ;", "y", ""]})
+    assert list(insert_script._texts([batch])) == [(("a", 0), "x '\n;' ;\n"), (("a", 9), "y\n"), (("b", 9), "\n")]
+    ends = [r["ends"][CODE] for b in insert_script._states_after([batch]) for r in b.to_pylist()]
+    assert ends == [CODE] * 3

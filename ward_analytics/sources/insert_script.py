@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,45 +19,58 @@ from ward_analytics.schema import TableSpec
 from ward_analytics.sources.store import convert_text
 
 CODE, QUOTED, COMMENT = range(3)
-_NEXT = {CODE: re.compile(r"'|/\*|;"), QUOTED: re.compile("'"), COMMENT: re.compile(r"\*/")}
+#: Code and whole quoted texts, up to a statement's end, a comment or a quote that stays open.
+_PLAIN = re.compile(r"(?:[^'/;]++|'[^']*+'|/(?!\*))*+")
 #: A text in quotes (a quote inside is doubled), the same as a date, null, or a number.
 _TEXT = "'(?:[^']++|'')*+'"
 _VALUE = rf"(?:to_date\s*\(\s*{_TEXT}\s*\)|{_TEXT}|null|-?[0-9.]+)"
 INSERT = rf"(?is)^\s*insert\s+into\s+(\w+)\s+values\s*\((\s*{_VALUE}\s*(?:,\s*{_VALUE}\s*)*+)\)\s*$"
 
 
-def cut(line: str, state: int) -> tuple[list[str], int]:
-    """The parts of a line between statement ends, without comments, and the state after it."""
-    parts, at = [""], 0
-    while found := _NEXT[state].search(line, at):
-        if state == COMMENT:
-            parts[-1], state = parts[-1] + " ", CODE
+def cut(text: str, state: int) -> tuple[list[str], int]:
+    """The parts of a text between statement ends, without comments, and the state after it."""
+    parts, part, at = [], [], 0
+    while at < len(text):
+        if state == CODE:
+            end = _PLAIN.match(text, at).end()
+            part.append(text[at:end])
+            if text.startswith(";", end):
+                parts.append("".join(part))
+                part = []
+            elif end < len(text):
+                state = QUOTED if text[end] == "'" else COMMENT
+                part.append("'" if state == QUOTED else "")
+            at = end + (2 if state == COMMENT else 1)
         else:
-            parts[-1] += line[at:found.start()]
-            if found[0] == "'":
-                parts[-1], state = parts[-1] + "'", CODE if state == QUOTED else QUOTED
-            elif found[0] == ";":
-                parts.append("")
-            else:
-                state = COMMENT
-        at = found.end()
-    if state != COMMENT:
-        parts[-1] += line[at:]
-    return parts, state
-
-
-def _lines(batches):
-    """((file, start of the split), line) for every line."""
+            mark = "'" if state == QUOTED else "*/"
+            end = text.find(mark, at)
+            if state == QUOTED:
+                part.append(text[at:end + 1] if end >= 0 else text[at:])
+            elif end >= 0:
+                part.append(" ")
+            if end < 0:
+                break
+            at, state = end + len(mark), CODE
+    return [*parts, "".join(part)], state
+
+
+def _texts(batches):
+    """((file, start of the split), text) for the lines of each batch that come from one split."""
     for batch in batches:
-        yield from zip(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), batch.column(2).to_pylist())
+        file, start = batch.column(0).dictionary_encode(), batch.column(1).to_numpy()
+        number = file.indices.to_numpy()
+        cuts = np.flatnonzero((number[1:] != number[:-1]) | (start[1:] != start[:-1])) + 1
+        for i, j in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if i < j:
+                yield (file[int(i)].as_py(), int(start[i])), "\n".join(batch.column(2)[i:j].to_pylist()) + "\n"
 
 
 def _states_after(batches):
     """For every split the state it ends in, by the state it begins in."""
-    for (file, start), lines in groupby(_lines(batches), lambda x: x[0]):
+    for (file, start), texts in groupby(_texts(batches), lambda x: x[0]):
         now = [CODE, QUOTED, COMMENT]
-        for _, line in lines:
-            after = {s: cut(line, s)[1] for s in set(now)}
+        for _, text in texts:
+            after = {s: cut(text, s)[1] for s in set(now)}
             now = [after[s] for s in now]
         yield pa.RecordBatch.from_pylist([{"file": file, "start": start, "ends": now}])
 
@@ -66,23 +80,25 @@ def statements(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", "value")
     begins, file, state = {}, None, CODE
     # one small row for each file split
-    for row in lines.mapInArrow(_states_after, "file string, start long, ends array<long>").sort("file", "start").collect():
+    for row in sorted(lines.mapInArrow(_states_after, "file string, start long, ends array<long>").collect()):
         state = state if row.file == file else CODE
         begins[row.file, row.start], file, state = state, row.file, row.ends[state]
 
     def parts(batches):
-        for (file, start), lines in groupby(_lines(batches), lambda x: x[0]):
-            state, held, n, done = begins[file, start], [], 0, []
-            for _, line in lines:
-                texts, state = cut(line + "\n", state)
-                held.append(texts[0])
-                for text in texts[1:]:
-                    done.append({"file": file, "start": start, "n": n, "ended": True, "text": "".join(held)})
-                    held, n = [text], n + 1
-                if len(done) > 5000:
-                    yield pa.RecordBatch.from_pylist(done)
-                    done = []
-            yield pa.RecordBatch.from_pylist([*done, {"file": file, "start": start, "n": n, "ended": False, "text": "".join(held)}])
+        def rows(first: int, texts: list[str], ended: bool) -> pa.RecordBatch:
+            n = len(texts)
+            return pa.RecordBatch.from_arrays([pa.array([file] * n, pa.string()), pa.array([start] * n, pa.int64()), pa.array(range(first, first + n), pa.int64()),
+                                               pa.array([ended] * n), pa.array(texts, pa.string())], names=["file", "start", "n", "ended", "text"])
+
+        for (file, start), read in groupby(_texts(batches), lambda x: x[0]):
+            state, held, n = begins[file, start], [], 0
+            for _, text in read:
+                (first, *more), state = cut(text, state)
+                held.append(first)
+                if more:
+                    yield rows(n, ["".join(held), *more[:-1]], True)
+                    held, n = [more[-1]], n + len(more)
+            yield rows(n, ["".join(held)], False)
 
     found = lines.mapInArrow(parts, "file string, start long, n long, ended boolean, text string")
     # the first and the last part of a split may belong to statements of its neighbours
