@@ -1,7 +1,7 @@
 """Work that a result needs more than once is done once."""
 
 from tests.test_histories import days, hospital
-from ward_analytics.plans import summaries
+from ward_analytics.plans import histories, summaries
 from ward_analytics.schema import TABLES
 
 
@@ -15,3 +15,11 @@ def test_monthly_patients_are_counted_without_collecting_their_ids(spark):
     df = summaries.doctor_monthly_visits(hospital(spark, class1_patient=assigned, record_info=visits))
     assert {tuple(r) for r in df.collect()} == {("D", 2020, 3, 5, 2), ("E", 2020, 3, 1, 1)}
     assert "distinct" not in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_distinct_visits_are_stored_for_missed_follow_ups(spark, monkeypatch):
+    kept, stored = [], histories.stored
+    monkeypatch.setattr(histories, "stored", lambda df, job: kept.append(job) or stored(df, job))
+    visits = [(1, days(0), days(5), "x", "A"), (1, days(0), days(5), "x", "A"), (2, days(9), None, "x", "A")]
+    found = histories.missed_follow_ups(hospital(spark, record_info=visits))
+    assert [tuple(r) for r in found.collect()] == [(1, "A", days(5), days(9))] and len(kept) == 2
