@@ -1,7 +1,7 @@
 """Work that a result needs more than once is done once."""
 
 from tests.test_histories import days, hospital
-from ward_analytics.plans import histories, summaries
+from ward_analytics.plans import histories, shares, summaries
 from ward_analytics.schema import TABLES
 
 
@@ -23,3 +23,11 @@ def test_distinct_visits_are_stored_for_missed_follow_ups(spark, monkeypatch):
     visits = [(1, days(0), days(5), "x", "A"), (1, days(0), days(5), "x", "A"), (2, days(9), None, "x", "A")]
     found = histories.missed_follow_ups(hospital(spark, record_info=visits))
     assert [tuple(r) for r in found.collect()] == [(1, "A", days(5), days(9))] and len(kept) == 2
+
+
+def test_treatments_by_patient_are_stored_for_combinations(spark, monkeypatch):
+    kept, stored = [], shares.stored
+    monkeypatch.setattr(shares, "stored", lambda df, job: kept.append(job) or stored(df, job))
+    given = rows("treating", *({"p2_id": p, "tcode": t} for p in "AB" for t in "xyx"))
+    found = shares.treatment_combinations(hospital(spark, treating=given))
+    assert [tuple(r) for r in found.collect()] == [("x,y", 2, 1.0)] and len(kept) == 1

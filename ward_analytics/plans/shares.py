@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ward_analytics.functions.money import MONEY_TYPE, parse_money
 from ward_analytics.operators.relational import one_value
+from ward_analytics.session import stored
 from ward_analytics.sources.hospital import Hospital
 
 WHOLE = "decimal(38,0)"
@@ -49,7 +50,8 @@ def treatment_combinations(h: Hospital, percent: int = 1) -> DataFrame:
     ``lift`` tells how much more often they were received together than if each were given by chance.  Returns
     treatments (codes joined by commas), n_patients and lift.
     """
-    given = h.treating.select("p2_id", "tcode").dropna().groupBy("p2_id").agg(F.collect_set("tcode").alias("items"))
+    given = stored(h.treating.select("p2_id", "tcode").dropna().groupBy("p2_id").agg(F.collect_set("tcode").alias("items")),
+                   "treatment_combinations")  # read several times
     patients = one_value(given.agg(F.count(F.lit(1))))
     if not patients:
         return h.treating.limit(0).select(F.col("tcode").alias("treatments"), F.lit(0).cast("long").alias("n_patients"),
