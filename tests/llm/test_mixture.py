@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm.odd_rows import documents
-from ward_analytics.llm import mixture
+from ward_analytics.llm import mixture, queries
 
 
 def plain_targets(sizes, weights, most=3):
@@ -67,3 +67,17 @@ def test_curriculum_keeps_columns_and_repeats(spark):
 
 def test_only_empty_texts_give_an_empty_mix(spark):
     assert mixture.curriculum(documents(spark, ["", None, " "])).collect() == []
+
+
+def test_mixture_of_a_folder_gives_the_training_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixture, "BUCKET_ROWS", 50)
+    rng = random.Random(3)
+    texts = [None, "", *("word " * rng.randint(0, 40) for _ in range(300))]
+    rows = [(i, t, rng.choice(["a", "b", "c", None])) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.source_mixture(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    assert all(len(r.steps) == len(r.positions) for r in got)
+    order = sorted((step, position) for r in got for step, position in zip(r.steps, r.positions))
+    assert [step for step, _ in order] == list(range(len(order)))
+    assert order == sorted(order, key=lambda x: x[1])
