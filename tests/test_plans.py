@@ -1,9 +1,11 @@
 """Plan shape: no Cartesian products, no Python in relational plans, pushed filters."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from ward_analytics import jobs
+from ward_analytics.plans import curation
 
 RELATIONAL = [
     "top_doctor_ids", "top_doctors", "top_treatment_bills", "reorder_medicines", "potential_patients",
@@ -37,3 +39,11 @@ def test_monthly_billing_pushes_year_range_to_scan(spark):
 def test_reorder_scans_pharmacy_once(spark):
     plan = _plan(jobs.reorder_medicines(spark, f"{data_root()}/sf0.01"))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_replacing_an_id_in_very_many_rows_does_not_sort_them(spark):
+    rows = spark.range(1000).select(F.lit("P1").alias("a"), F.col("id").cast("string").alias("b"))
+    replaced = spark.createDataFrame([("P1", "P0")], "id string, survivor string")
+    merged = curation.with_survivors(rows, ["a", "b"], replaced)
+    assert "ShuffledHashJoin" in _plan(merged) and "Sort" not in _plan(merged)
+    assert merged.where("a = 'P0'").count() == 1000

@@ -63,6 +63,17 @@ PERSON_COLUMNS = {
     "payment": ["p1_id"], "recording": ["recep_id"]}
 
 
+def with_survivors(rows: DataFrame, columns: list[str], replaced: DataFrame) -> DataFrame:
+    """All rows, with the survivor (``replaced``: id, survivor) in place of each replaced id in ``columns``.
+
+    Only the replaced ids are held in memory: sorting would gather all rows of an id that is in very many.
+    """
+    new = replaced.select(F.col("id").alias("_id"), F.col("survivor").alias("_survivor")).hint("shuffle_hash")
+    for c in columns:
+        rows = rows.join(new, F.col(c) == F.col("_id"), "left").withColumn(c, F.coalesce("_survivor", c)).drop("_id", "_survivor")
+    return rows
+
+
 def merge_duplicate_persons(spark: SparkSession, h: Hospital, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Keep the smallest id of each person registered twice and put it in place of the others in every table.
 
@@ -79,16 +90,9 @@ def merge_duplicate_persons(spark: SparkSession, h: Hospital, out_dir: str, para
 
     replaced = store.put("replaced_ids", replaced_ids)
 
-    def with_survivors(table: str) -> DataFrame:
-        rows = getattr(h, table)
-        for c in PERSON_COLUMNS[table]:
-            new = replaced.select(F.col("id").alias("_id"), F.col("survivor").alias("_survivor"))
-            rows = rows.join(new, F.col(c) == F.col("_id"), "left").withColumn(c, F.coalesce("_survivor", c)).drop("_id", "_survivor")
-        return rows
-
     store.put("person", lambda: h.person.join(replaced, "id", "left_anti"))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda t: store.put(t, lambda: with_survivors(t)), PERSON_COLUMNS))
+        list(pool.map(lambda t: store.put(t, lambda: with_survivors(getattr(h, t), PERSON_COLUMNS[t], replaced)), PERSON_COLUMNS))
 
     # each id is counted before the join, so that one in very many rows is one row there
     values = reduce(DataFrame.unionByName, [
