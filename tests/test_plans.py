@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from ward_analytics import jobs
+from ward_analytics.operators import graph
 from ward_analytics.plans import curation
 
 RELATIONAL = [
@@ -47,3 +48,9 @@ def test_replacing_an_id_in_very_many_rows_does_not_sort_them(spark):
     merged = curation.with_survivors(rows, ["a", "b"], replaced)
     assert "ShuffledHashJoin" in _plan(merged) and "Sort" not in _plan(merged)
     assert merged.where("a = 'P0'").count() == 1000
+
+
+def test_neighbours_of_one_vertex_are_not_sorted(spark):
+    star = spark.range(1000).select((F.col("id") % 2).alias("u"), F.col("id").alias("v"))
+    plan = _plan(graph._with_minimum(star))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
