@@ -94,14 +94,14 @@ def merge_duplicate_persons(spark: SparkSession, h: Hospital, out_dir: str, para
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(lambda t: store.put(t, lambda: with_survivors(getattr(h, t), PERSON_COLUMNS[t], replaced)), PERSON_COLUMNS))
 
-    # each id is counted before the join, so that one in very many rows is one row there
+    # each id is counted before the join, so that one in very many rows is one row there; a column's number keeps rows short
+    pairs = [(t, c) for t, columns in PERSON_COLUMNS.items() for c in columns]
     values = reduce(DataFrame.unionByName, [
-        getattr(h, t).groupBy(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-        for t, columns in PERSON_COLUMNS.items() for c in columns])
-    columns = spark.createDataFrame([(t, c) for t, cs in PERSON_COLUMNS.items() for c in cs], "table_name string, column_name string")
-    counted = values.join(replaced, "id", "left").groupBy("table_name", "column_name").agg(
+        getattr(h, t).groupBy(F.lit(i).alias("at"), F.col(c).alias("id")).agg(F.count(F.lit(1)).alias("n")) for i, (t, c) in enumerate(pairs)])
+    columns = spark.createDataFrame([(i, t, c) for i, (t, c) in enumerate(pairs)], "at int, table_name string, column_name string")
+    counted = values.join(replaced.hint("shuffle_hash"), "id", "left").groupBy("at").agg(
         F.sum(F.when(F.col("survivor").isNotNull(), F.col("n"))).alias("n_changed"), F.countDistinct(F.coalesce("survivor", "id")).alias("n_ids"))
-    return columns.join(counted, ["table_name", "column_name"], "left").na.fill(0, ["n_changed", "n_ids"])
+    return columns.join(counted, "at", "left").drop("at").na.fill(0, ["n_changed", "n_ids"])
 
 
 def medicine_stock_ledger(spark: SparkSession, h: Hospital, out_dir: str) -> DataFrame:
